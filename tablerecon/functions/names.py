@@ -74,3 +74,63 @@ def dedupe_header(names: Iterable[str | None]) -> list[str]:
         uses[name] = 1
         out.append(name)
     return out
+
+
+# -- the same rules as Spark expressions over an array of names -----------------
+#
+# Delimited headers are data, one array per file, so their names are
+# normalized inside Spark with higher-order functions rather than on the
+# driver. The rules are those of normalize_names and dedupe_header above
+# (Unicode letters and digits are \p{L} and \p{N}).
+
+
+def _spark_functions():
+    from pyspark.sql import functions as F
+
+    return F
+
+
+def normalize_name_expr(name):
+    """Spark expression: one name normalized (may be '')."""
+    F = _spark_functions()
+    collapsed = F.regexp_replace(F.lower(name), r"[^\p{L}\p{N}]+", "_")
+    return F.regexp_replace(collapsed, r"^_+|_+$", "")
+
+
+def normalize_names_expr(names):
+    """Spark expression: an array of names normalized and made unique in order."""
+    F = _spark_functions()
+    bases = F.transform(
+        names,
+        lambda n, i: F.when(
+            F.length(normalize_name_expr(n)) > 0, normalize_name_expr(n)
+        ).otherwise(F.concat(F.lit("unnamed_"), i.cast("string"))),
+    )
+
+    def take(acc, base):
+        candidates = F.transform(
+            F.sequence(F.lit(2), F.size(acc) + 2), lambda k: F.concat(base, F.lit("_"), k.cast("string"))
+        )
+        free = F.element_at(F.filter(candidates, lambda c: ~F.array_contains(acc, c)), 1)
+        chosen = F.when(~F.array_contains(acc, base), base).otherwise(free)
+        return F.concat(acc, F.array(chosen))
+
+    return F.aggregate(bases, F.array().cast("array<string>"), take)
+
+
+def dedupe_header_expr(names):
+    """Spark expression: blank header names become ``Unnamed: p``; the k-th
+    earlier repeat of a name gets ``.k``."""
+    F = _spark_functions()
+    filled = F.transform(
+        names,
+        lambda n, i: F.when(F.coalesce(n, F.lit("")) == "", F.concat(F.lit("Unnamed: "), i.cast("string"))).otherwise(n),
+    )
+    return F.transform(
+        filled,
+        lambda n, i: F.when(
+            F.size(F.filter(F.slice(filled, 1, i), lambda m: m == n)) == 0, n
+        ).otherwise(
+            F.concat(n, F.lit("."), F.size(F.filter(F.slice(filled, 1, i), lambda m: m == n)).cast("string"))
+        ),
+    )
