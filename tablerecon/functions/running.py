@@ -20,17 +20,26 @@ def exclusive_running_sum(
     df: DataFrame, group: list[str], order: str, value: str, out: str, chunk: int = CHUNK
 ) -> DataFrame:
     """Add ``out``: the sum of ``value`` over earlier rows (by ``order``) of the group."""
+    summed = _exclusive_running(df, group, order, value, out, F.sum, chunk)
+    return summed.withColumn(out, F.coalesce(F.col(out), F.lit(0)).cast("long"))
+
+
+def exclusive_running_max(
+    df: DataFrame, group: list[str], order: str, value: str, out: str, chunk: int = CHUNK
+) -> DataFrame:
+    """Add ``out``: the largest ``value`` among earlier rows (NULL for the first)."""
+    return _exclusive_running(df, group, order, value, out, F.max, chunk)
+
+
+def _exclusive_running(df, group, order, value, out, agg, chunk):
     with_chunk = df.withColumn("__chunk", F.floor(F.col(order) / chunk))
-    per_chunk = with_chunk.groupBy(*group, "__chunk").agg(F.sum(value).alias("__chunk_sum"))
+    per_chunk = with_chunk.groupBy(*group, "__chunk").agg(agg(value).alias("__chunk_total"))
     before_chunk = Window.partitionBy(*group).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_chunk.select(
-        *group,
-        "__chunk",
-        F.coalesce(F.sum("__chunk_sum").over(before_chunk), F.lit(0)).alias("__chunk_offset"),
-    )
+    offsets = per_chunk.select(*group, "__chunk", agg("__chunk_total").over(before_chunk).alias("__chunk_offset"))
     within = Window.partitionBy(*group, "__chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    combine = F.greatest if agg is F.max else (lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
     return (
         with_chunk.join(offsets, [*group, "__chunk"])
-        .withColumn(out, (F.col("__chunk_offset") + F.coalesce(F.sum(value).over(within), F.lit(0))).cast("long"))
+        .withColumn(out, combine(F.col("__chunk_offset"), agg(value).over(within)))
         .drop("__chunk", "__chunk_offset")
     )
