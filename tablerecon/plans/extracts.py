@@ -314,3 +314,16 @@ def ingest_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
             F.coalesce("names", F.array().cast("array<string>")).alias("column_names"),
         )
     )
+
+
+def extract_arrival_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile each extract pair once both of its files have arrived (manifest as a stream)."""
+    from tablerecon.session import new_run_dir as run_dir
+    from tablerecon.sources.tables import table_path
+    from tablerecon.streaming.arrivals import ArrivalReconciler
+    from tablerecon.streaming.feed import stream_source
+
+    files, lines = read_extracts(spark, data_dir)
+    reconciler = ArrivalReconciler(spark, lines, run_dir(spark, "extract_arrival_reconcile"))
+    reconciler.run(stream_source(spark, table_path(data_dir, "extract_files"), files.schema))
+    return reconciler.reported()

@@ -334,3 +334,15 @@ def changed_pairs_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("aligned_pairs"),
         F.count_if(keyed.differs(comparison.non_key)).cast("long").alias("differing_pairs"),
     )
+
+
+def unkeyed_row_pairing(spark: SparkSession, data_dir: str, min_score: int = 10) -> DataFrame:
+    """Pair one-sided ledger rows that share at least ``min_score`` of the common columns."""
+    from tablerecon.operators.pairing import candidate_pairs, greedy_match
+
+    comparison = ledger_comparison(spark, data_dir)
+    numbered = views.with_position(comparison.unmatched_rows(), comparison.unmatched_order)
+    left = numbered.where(F.col("_datasource") == LEFT_LABEL)
+    right = numbered.where(F.col("_datasource") == RIGHT_LABEL)
+    candidates = candidate_pairs(left, right, comparison.common, min_score)
+    return greedy_match(candidates).select("left_position", "right_position", "score", "differing_columns")
