@@ -91,7 +91,8 @@ def _double_cases(x: Column, fractional: Column, big_whole: Column) -> Column:
 
 def _decimal_text(x: Column) -> Column:
     text = x.cast("string")
-    return F.coalesce(F.regexp_replace(text, r"(?:(\.\d*?[1-9])0+|\.0*)$", "$1"), F.lit(""))
+    trimmed = F.call_function("rtrim", F.call_function("rtrim", text, F.lit("0")), F.lit("."))
+    return F.coalesce(F.when(F.instr(text, ".") > 0, trimmed).otherwise(text), F.lit(""))
 
 
 def _timestamp_text(x: Column) -> Column:
@@ -99,6 +100,14 @@ def _timestamp_text(x: Column) -> Column:
     return F.coalesce(F.regexp_replace(text, r"\.000000$", ""), F.lit(""))
 
 
+def _local_timestamp_text(x: Column) -> Column:
+    """Zone-less timestamps: the cast prints trimmed microseconds; pad them to six."""
+    text = x.cast("string")
+    padded = F.when(F.instr(text, ".") > 0, F.rpad(text, 26, "0")).otherwise(text)
+    plain_year = F.length(text).between(19, 26) & (F.substring(text, 5, 1) == "-")
+    return F.coalesce(F.when(plain_year, padded).otherwise(_timestamp_text(x)), F.lit(""))
+
+
 def _json_ready(x: Column, dtype: T.DataType) -> Column:
     """Sort map entries so that equal maps print alike."""
     if isinstance(dtype, T.MapType):
@@ -122,7 +131,7 @@ def canonical_column(col: Column | str, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.DateType):
         return F.coalesce(x.cast("string"), F.lit(""))
     if isinstance(dtype, T.TimestampNTZType):
-        return _timestamp_text(x)
+        return _local_timestamp_text(x)
     if isinstance(dtype, T.TimestampType):
         session_zone = F.current_timezone()
         return _timestamp_text(F.to_utc_timestamp(x, session_zone))
@@ -161,11 +170,17 @@ def _exact_double_stages(df: DataFrame, cols: list[str]) -> tuple[DataFrame, dic
             .otherwise(guess)
         )
         shift = F.lit(53) - F.floor(F.log2(m)).cast("int")
-        # Only finite, non-whole values in the plain range take this path;
-        # others get NULL here so that no intermediate can overflow.
+        # Java's round-tripping text is already the answer when it is plain
+        # and has at most 15 significant digits; only longer forms of
+        # finite, non-whole values in the plain range take the exact path.
+        # Others get NULL here, so no intermediate can overflow.
         usable = (m >= F.lit(1e-4)) & (m < F.lit(1e15)) & (F.rint(m) != m)
-        s1[f"{c}__e"] = F.when(usable, exponent)
-        s1[f"{c}__k"] = F.when(usable, shift)
+        java = m.cast("string")
+        significant = F.length(F.regexp_replace(java, r"^[0.]+|\.", ""))
+        short = (F.instr(java, "E") == 0) & (significant <= 15)
+        s1[f"{c}__j"] = F.when(usable & short, F.col(c).cast("double").cast("string"))
+        s1[f"{c}__e"] = F.when(usable & ~short, exponent)
+        s1[f"{c}__k"] = F.when(usable & ~short, shift)
     st = stage(df, s1)
     s2 = {}
     for c in cols:
@@ -212,7 +227,7 @@ def _exact_double_stages(df: DataFrame, cols: list[str]) -> tuple[DataFrame, dic
         exact = F.when(x < 0, F.concat(F.lit("-"), trimmed)).otherwise(trimmed)
         in_range = (F.abs(x) >= F.lit(1e-4)) & (F.abs(x) < F.lit(1e15)) & (places >= 0)
         general = F.regexp_replace(F.format_string("%.15g", x), _TRAILING_ZEROS, "$1")
-        fractional = F.when(in_range, exact).otherwise(general)
+        fractional = F.coalesce(F.col(f"{c}__j"), F.when(in_range, exact).otherwise(general))
         shift = F.floor(F.log2(F.abs(x))).cast("int") - F.lit(60)
         big_whole = (
             (x / F.pow(F.lit(2.0), shift)).cast("long").cast("decimal(38,0)") * _power_of_two(shift)

@@ -76,6 +76,20 @@ class PreparedPair:
         return common
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in very few splits over the cores.
+
+    A large table is read in many splits and is left alone. A small one read
+    as a single split (one file, one row group) would run its whole
+    canonical projection and partial aggregation in one task; a round-robin
+    repartition lets every core share that work.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def prepare(left: DataFrame, right: DataFrame) -> PreparedPair:
     """Normalize names and render both sides as canonical text (lazily)."""
     left_original = [f.name for f in left.schema.fields]
@@ -85,8 +99,8 @@ def prepare(left: DataFrame, right: DataFrame) -> PreparedPair:
     return PreparedPair(
         raw_left=left,
         raw_right=right,
-        left=canonical_select(left, left_names),
-        right=canonical_select(right, right_names),
+        left=canonical_select(spread(left), left_names),
+        right=canonical_select(spread(right), right_names),
         left_names=left_names,
         right_names=right_names,
         left_original=left_original,

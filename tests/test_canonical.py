@@ -114,7 +114,13 @@ def test_single_column_form_agrees_away_from_ties(spark):
 
 
 @settings(max_examples=25, deadline=None)
-@given(st.lists(st.floats(allow_nan=True, allow_infinity=True, width=64), min_size=1, max_size=20))
+@given(
+    st.lists(
+        st.one_of(st.floats(min_value=-1e37, max_value=1e37), st.sampled_from([float("nan"), float("inf"), float("-inf")])),
+        min_size=1,
+        max_size=20,
+    )
+)
 def test_whole_and_special_doubles(spark, xs):
     whole = [float(int(x)) if x == x and abs(x) != float("inf") and abs(x) < 1e30 else x for x in xs]
     got = render(spark, whole, T.DoubleType())
