@@ -91,7 +91,7 @@ def _double_cases(x: Column, fractional: Column, big_whole: Column) -> Column:
 
 def _decimal_text(x: Column) -> Column:
     text = x.cast("string")
-    trimmed = F.call_function("rtrim", F.call_function("rtrim", text, F.lit("0")), F.lit("."))
+    trimmed = F.rtrim(F.rtrim(text, F.lit("0")), F.lit("."))
     return F.coalesce(F.when(F.instr(text, ".") > 0, trimmed).otherwise(text), F.lit(""))
 
 
