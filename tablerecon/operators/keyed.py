@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tablerecon.functions.frames import literal_frame
 from tablerecon.functions.names import parse_key_text
 from tablerecon.operators.align import (
     DATASOURCE,
@@ -59,22 +60,90 @@ def non_key_columns(pair: PreparedPair, keys: list[str]) -> list[str]:
     return [c for c in pair.common if c not in keys]
 
 
-def ranked_rows(pair: PreparedPair, keys: list[str]) -> DataFrame:
-    """Both sides over the common columns, ranked within (key, side)."""
-    nonkey = non_key_columns(pair, keys)
-    order = [F.col(c) for c in nonkey] or [F.lit(0)]
+# A key with more rows than this is "hot": it is ranked across many tasks.
+HOT_KEY_ROWS = 1_000_000
+# Rows sampled to look for hot keys (the sample, not the table, is grouped).
+HOT_KEY_SAMPLE_ROWS = 2_000_000
+
+
+def hot_keys(union: DataFrame, keys: list[str], total_rows: int) -> list[tuple]:
+    """Keys likely to hold more than ``HOT_KEY_ROWS`` rows, found on a sample.
+
+    The sample rate keeps about ``HOT_KEY_SAMPLE_ROWS`` rows; a key is hot
+    when its sampled count reaches half its expected share. At most
+    ``total_rows / HOT_KEY_ROWS * 2`` keys can qualify, so the list is small.
+    """
+    if total_rows <= HOT_KEY_ROWS:
+        return []
+    rate = min(1.0, HOT_KEY_SAMPLE_ROWS / total_rows)
+    threshold = max(1.0, HOT_KEY_ROWS * rate / 2)
+    sampled = union.select(*keys).sample(fraction=rate, seed=29)
+    found = sampled.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= threshold)
+    return [tuple(r[k] for k in keys) for r in found.collect()]
+
+
+def _rank_by_key(rows: DataFrame, keys: list[str], order: list) -> DataFrame:
     window = Window.partitionBy(*keys, SIDE).orderBy(*order)
+    return rows.repartition(*keys).withColumn(PAIR_RANK, F.row_number().over(window).cast("long"))
+
+
+def _rank_hot(rows: DataFrame, keys: list[str], nonkey: list[str]) -> DataFrame:
+    """Rank rows of hot keys without putting a key into one task.
+
+    Rows are range-partitioned by (key, side, values), so one key spans many
+    partitions. Each row is ranked within its (partition, key, side); the
+    rows of the same key and side in earlier partitions (a small table: one
+    row per partition and hot key) give the offset.
+    """
+    order_cols = [*keys, SIDE, *nonkey]
+    spread = rows.repartitionByRange(*order_cols).withColumn("__pid", F.spark_partition_id())
+    local = Window.partitionBy("__pid", *keys, SIDE).orderBy(*[F.col(c) for c in nonkey] or [F.lit(0)])
+    ranked = spread.withColumn("__local", F.row_number().over(local))
+    counts = ranked.groupBy("__pid", *keys, SIDE).agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(*keys, SIDE).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__pid", *keys, SIDE, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    # One row per (partition, hot key, side): bounded by partitions x hot keys x 2.
     return (
-        tagged_union(pair, pair.common)
-        .repartition(*keys)
-        .withColumn(PAIR_RANK, F.row_number().over(window).cast("long"))
+        ranked.join(F.broadcast(offsets), ["__pid", *keys, SIDE])
+        .withColumn(PAIR_RANK, (F.col("__offset") + F.col("__local")).cast("long"))
+        .drop("__pid", "__local", "__offset")
     )
 
 
-def aligned_pairs(pair: PreparedPair, keys: list[str]) -> DataFrame:
+def ranked_rows(pair: PreparedPair, keys: list[str], hot: list[tuple] | None = None) -> list[DataFrame]:
+    """Both sides over the common columns, ranked within (key, side).
+
+    Returns one ranked frame per path: ordinary keys (hash-partitioned by
+    key, so ranking and pairing share one shuffle) and, when there are any,
+    hot keys (ranked across tasks).
+    """
+    nonkey = non_key_columns(pair, keys)
+    order = [F.col(c) for c in nonkey] or [F.lit(0)]
+    union = tagged_union(pair, pair.common)
+    if hot is None:
+        total = union.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+        hot = hot_keys(union, keys, total)
+    if not hot:
+        return [_rank_by_key(union, keys, order)]
+    hot_frame = literal_frame(
+        pair.spark, hot, ", ".join(f"`{k}` string" for k in keys)
+    )
+    ordinary = union.join(F.broadcast(hot_frame), keys, "left_anti")
+    heavy = union.join(F.broadcast(hot_frame), keys, "left_semi")
+    return [_rank_by_key(ordinary, keys, order), _rank_hot(heavy, keys, nonkey)]
+
+
+def aligned_pairs(pair: PreparedPair, keys: list[str], hot: list[tuple] | None = None) -> DataFrame:
     """One row per key-aligned pair: keys, pair_rank, l_<col> and r_<col>."""
     nonkey = non_key_columns(pair, keys)
-    ranked = ranked_rows(pair, keys)
+    parts = [_pair_up(ranked, keys, nonkey) for ranked in ranked_rows(pair, keys, hot)]
+    result = parts[0]
+    for extra in parts[1:]:
+        result = result.unionByName(extra)
+    return result
+
+
+def _pair_up(ranked: DataFrame, keys: list[str], nonkey: list[str]) -> DataFrame:
     if not nonkey:
         values = F.lit(True)
         agg = [

@@ -148,3 +148,23 @@ def test_nested_columns_compare_as_json(spark):
     right = spark.createDataFrame([("1", ["b", "a"]), ("2", None)], schema)
     c = Comparison(left, right, "k")
     assert rows(c.cell_mismatches()) == [("1", 1, "tags", '["a","b"]', '["b","a"]')]
+
+
+def test_hot_keys_rank_across_tasks(spark, monkeypatch):
+    from tablerecon.operators import keyed
+
+    # Made-up skewed pair: one key holds most rows, with repeats on both sides.
+    left = spark.range(3000).selectExpr("cast(id % 3 = 0 as int) * 0 + 7 as k", "cast(id % 50 as string) as v").union(
+        spark.createDataFrame([(1, "x"), (2, "y")], "k int, v string")
+    )
+    right = spark.range(2900).selectExpr("7 as k", "cast((id + 1) % 50 as string) as v").union(
+        spark.createDataFrame([(1, "x"), (2, "z")], "k int, v string")
+    )
+    plain = Comparison(left, right, "k").cell_mismatches()
+    expected = sorted(rows(plain))
+    monkeypatch.setattr(keyed, "HOT_KEY_ROWS", 100)
+    monkeypatch.setattr(keyed, "HOT_KEY_SAMPLE_ROWS", 10_000)
+    assert keyed.hot_keys(keyed.tagged_union(Comparison(left, right, "k").pair, ["k", "v"]), ["k"], 5904) == [("7",)]
+    split = Comparison(left, right, "k")
+    assert sorted(rows(split.cell_mismatches())) == expected
+    assert split.key_aligned_rows().count() == Comparison(left, right, "k").key_aligned_rows().count()
