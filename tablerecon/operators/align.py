@@ -79,13 +79,15 @@ class PreparedPair:
 def spread(df: DataFrame) -> DataFrame:
     """Spread an input that arrives in very few splits over the cores.
 
-    A large table is read in many splits and is left alone. A small one read
-    as a single split (one file, one row group) would run its whole
-    canonical projection and partial aggregation in one task; a round-robin
-    repartition lets every core share that work.
+    A large table is read from many files and is left alone. One stored in a
+    single file (often a single row group) would run its whole canonical
+    projection and partial aggregation in one task; a round-robin
+    repartition lets every core share that work. Only file metadata is
+    consulted, so no job runs here.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
+    files = df.inputFiles()
+    if files and len(files) * 2 <= cores:
         return df.repartition(cores)
     return df
 

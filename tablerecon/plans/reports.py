@@ -73,7 +73,9 @@ def monthly_reconcile(spark: SparkSession, data_dir: str, months: list[str] | No
         .partitionBy("posting_month")
         .parquet(target)
     )
-    stored = spark.read.parquet(target)
+    stored = spark.read.schema(
+        "source1_rows bigint, source2_rows bigint, only_in_ds1 bigint, only_in_ds2 bigint, posting_month string"
+    ).parquet(target)
     return stored.select(
         F.coalesce(F.col("posting_month").cast("string"), F.lit("")).alias("posting_month"),
         "source1_rows",
