@@ -66,17 +66,19 @@ def _streaming_report(spark: SparkSession, data_dir: str, job: str, view: str) -
     """Apply the feed as a stream and rewrite one report view after every micro-batch."""
     out = new_run_dir(spark, job)
     legacy = read_table(spark, data_dir, LEGACY)
+    written: list[str] = []
 
     def refresh(target: DataFrame, batch_id: int) -> None:
-        Comparison(legacy, target, KEY).view(view).write.mode("overwrite").parquet(f"{out}/{view}")
+        # Each refresh writes a new folder; the newest one is current.
+        path = f"{out}/{view}/refresh={len(written):06d}-batch={batch_id}"
+        Comparison(legacy, target, KEY).view(view).write.parquet(path)
+        written.append(path)
 
     applier = ChangeApplier(spark, read_table(spark, data_dir, TARGET), f"{out}/target", KEY)
     applier.run(feed_stream(spark, data_dir), refresh)
-    try:
-        return spark.read.parquet(f"{out}/{view}")
-    except Exception:
+    if not written:
         refresh(applier.current(), -1)
-        return spark.read.parquet(f"{out}/{view}")
+    return spark.read.parquet(written[-1])
 
 
 def streaming_value_deltas(spark: SparkSession, data_dir: str) -> DataFrame:

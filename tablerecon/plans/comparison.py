@@ -302,7 +302,8 @@ class Comparison:
         return getattr(self, name)()
 
     def write(self, out_dir: str, fmt: str = "parquet") -> dict[str, str]:
-        """Write every report view under ``out_dir`` (one folder per view).
+        """Write every report view under ``out_dir`` (one new folder per view;
+        nothing is overwritten).
 
         The row-presence aggregate and the aligned pairs are written first
         and re-read, so each is computed once and every later view starts
@@ -315,14 +316,14 @@ class Comparison:
 
         def put(name: str, df: DataFrame) -> None:
             path = f"{out_dir}/{name}"
-            df.write.mode("overwrite").format(fmt).save(path)
+            df.write.format(fmt).save(path)
             paths[name] = path
 
         if self.common:
-            self.row_presence().write.mode("overwrite").parquet(f"{work}/row_presence")
+            self.row_presence().write.parquet(f"{work}/row_presence")
             self._presence = spark.read.parquet(f"{work}/row_presence")
         if self.keys:
-            self.aligned_pairs().write.mode("overwrite").parquet(f"{work}/aligned_pairs")
+            self.aligned_pairs().write.parquet(f"{work}/aligned_pairs")
             self._pairs = spark.read.parquet(f"{work}/aligned_pairs")
 
         put("counts", self.counts())

@@ -139,8 +139,8 @@ def run_extract_profile(spark: SparkSession, data_dir: str, profile, keys: list[
     key_ok = parsed.pairs.select(
         "pair_id", F.forall(F.array(*[F.lit(k) for k in keys]), lambda k: F.array_contains("common", k)).alias("__ok")
     ) if keys else parsed.pairs.select("pair_id", F.lit(True).alias("__ok"))
-    summary.write.mode("overwrite").parquet(f"{out}/summary")
-    parsed.unmatched().write.mode("overwrite").parquet(f"{out}/unmatched_rows")
+    summary.write.parquet(f"{out}/summary")
+    parsed.unmatched().write.parquet(f"{out}/unmatched_rows")
     rows = spark.read.parquet(f"{out}/summary").join(key_ok, "pair_id").orderBy("pair_id").collect()
     outcomes = []
     for r in rows:
@@ -224,14 +224,14 @@ def run_saved_profiles(spark: SparkSession, data_dir: str, state_dir: str | None
         pid = profile["profile_id"]
         if pid in done:
             continue
-        out = f"{state}/views/profile_id={pid}"
+        # A fresh folder per attempt: a profile stopped half-way leaves its
+        # partial views behind and is simply run again.
+        out = f"{state}/views/profile_id={pid}/attempt={uuid.uuid4().hex[:12]}"
         try:
             rows = run_with_timeout(
                 spark, profile["timeout_minutes"], lambda: run_profile(spark, data_dir, profile, catalog, out)
             )
         except ProfileTimeout:
             rows = [(pid, None, "error", "timeout", None, None, None)]
-        literal_frame(spark, rows, OUTCOME_SCHEMA).write.mode("overwrite").parquet(
-            f"{outcomes_dir}/profile={pid}"
-        )
+        literal_frame(spark, rows, OUTCOME_SCHEMA).write.parquet(f"{outcomes_dir}/profile={pid}")
     return spark.read.parquet(outcomes_dir).drop("profile").orderBy("profile_id", "pair_id")

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tablerecon.functions.frames import literal_frame
 from tablerecon.operators import rows
@@ -43,14 +46,15 @@ def export_ledger_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_reconcile(spark: SparkSession, data_dir: str, months: list[str] | None = None, out_dir: str | None = None) -> DataFrame:
-    """Reconcile the ledger per posting month, one stored partition per month.
+    """Reconcile the ledger per posting month, one stored partition per month and run.
 
     The month is the first seven characters of the canonical posting date
     ('' when empty). Because posting_date is a compared column, a month's
     one-sided rows are exactly the whole-table one-sided rows of that month,
-    so all months come from one presence aggregate. Writing uses dynamic
-    partition overwrite: rerunning some ``months`` replaces only those
-    partitions of ``out_dir``.
+    so all months come from one presence aggregate. Each run appends its
+    months under ``posting_month=<m>/run=<stamp>``; a month's newest run is
+    its result, so rerunning some ``months`` supersedes only those months
+    and nothing is deleted.
     """
     comparison = ledger_comparison(spark, data_dir)
     presence = comparison.row_presence()
@@ -66,16 +70,20 @@ def monthly_reconcile(spark: SparkSession, data_dir: str, months: list[str] | No
     if months is not None:
         per_month = per_month.where(F.col("posting_month").isin(months))
     target = out_dir or new_run_dir(spark, "monthly_reconcile")
+    run = export_stamp() + "-" + uuid.uuid4().hex[:8]
     (
-        per_month.repartition("posting_month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("posting_month")
+        per_month.withColumn("run", F.lit(run))
+        .repartition("posting_month")
+        .write.mode("append")
+        .partitionBy("posting_month", "run")
         .parquet(target)
     )
     stored = spark.read.schema(
-        "source1_rows bigint, source2_rows bigint, only_in_ds1 bigint, only_in_ds2 bigint, posting_month string"
+        "source1_rows bigint, source2_rows bigint, only_in_ds1 bigint, only_in_ds2 bigint, posting_month string, run string"
     ).parquet(target)
+    # Each month's newest run is its current result; older runs stay as history.
+    newest = Window.partitionBy("posting_month")
+    stored = stored.withColumn("__newest", F.max("run").over(newest)).where(F.col("run") == F.col("__newest"))
     return stored.select(
         F.coalesce(F.col("posting_month").cast("string"), F.lit("")).alias("posting_month"),
         "source1_rows",

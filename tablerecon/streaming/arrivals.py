@@ -34,8 +34,11 @@ class ArrivalReconciler:
         return df.where(F.col("batch") < before)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.state_dir}/arrived/batch={batch_id}")
-        arrived = self.spark.read.parquet(f"{self.state_dir}/arrived").where(F.col("batch") <= batch_id).drop("batch")
+        # Append only: a replayed micro-batch adds identical rows, removed here.
+        batch.write.mode("append").parquet(f"{self.state_dir}/arrived/batch={batch_id}")
+        arrived = (
+            self.spark.read.parquet(f"{self.state_dir}/arrived").where(F.col("batch") <= batch_id).drop("batch").distinct()
+        )
         complete = (
             arrived.groupBy("pair_id")
             .agg(F.count_distinct("side").alias("__sides"))
@@ -47,10 +50,10 @@ class ArrivalReconciler:
             complete = complete.join(reported.select("pair_id"), "pair_id", "left_anti")
         files = arrived.join(complete, "pair_id", "left_semi")
         summary = ParsedExtracts(files, self.lines).summary()
-        summary.write.mode("overwrite").parquet(f"{self.state_dir}/reported/batch={batch_id}")
+        summary.write.mode("append").parquet(f"{self.state_dir}/reported/batch={batch_id}")
 
     def run(self, manifest_stream: DataFrame) -> None:
         _run(manifest_stream.writeStream.foreachBatch(self.handle), f"{self.state_dir}/checkpoint")
 
     def reported(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.state_dir}/reported").drop("batch")
+        return self.spark.read.parquet(f"{self.state_dir}/reported").drop("batch").distinct()

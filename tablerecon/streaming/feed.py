@@ -10,6 +10,7 @@ over the whole feed.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,8 +65,10 @@ class ChangeApplier:
         return f"{self.state_dir}/latest"
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # Append only: a replayed micro-batch adds an identical copy, which
+        # the fold by highest change_seq ignores.
         latest = ch.latest_changes(batch, self.key).select(self.key, "__last")
-        latest.write.mode("overwrite").parquet(f"{self.latest_dir}/batch={batch_id}")
+        latest.write.mode("append").parquet(f"{self.latest_dir}/batch={batch_id}")
 
     def run(self, feed: DataFrame, on_batch: Callable[[DataFrame, int], None] | None = None) -> None:
         def handle(batch: DataFrame, batch_id: int) -> None:
@@ -93,8 +96,8 @@ class ChangeApplier:
 
     def store(self, name: str = "target") -> DataFrame:
         """Write the current target as a table under the state folder and read it back."""
-        path = f"{self.state_dir}/{name}"
-        self.current().write.mode("overwrite").parquet(path)
+        path = f"{self.state_dir}/{name}-{uuid.uuid4().hex[:12]}"
+        self.current().write.parquet(path)
         return self.spark.read.parquet(path)
 
 
@@ -119,7 +122,10 @@ def stream_changes_per_day(spark: SparkSession, feed: DataFrame, out_dir: str) -
     )
 
     def snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/result")
+        # Complete results per micro-batch, each in its own folder.
+        batch.write.mode("append").parquet(f"{out_dir}/result/batch={batch_id:09d}")
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(snapshot), f"{out_dir}/checkpoint")
-    return spark.read.parquet(f"{out_dir}/result")
+    results = spark.read.parquet(f"{out_dir}/result")
+    newest = results.agg(F.max("batch").alias("__b"))
+    return results.join(newest, results["batch"] == newest["__b"], "left_semi").drop("batch").distinct()

@@ -11,6 +11,7 @@ from tablerecon.operators.keyed import UnknownKeyError
 
 @pytest.fixture(scope="module")
 def pair(spark):
+    # Made-up rows for the test (the names are invented).
     left = spark.createDataFrame(
         [(1, "Ann", 10.0), (2, " Bob ", 20.5), (3, None, 30.0), (4, "Dee", 40.0), (10, "Eve", 0.1 + 0.2)],
         "id bigint, name string, amount double",
