@@ -57,6 +57,24 @@ def value_count_deltas_indexed(pair: PreparedPair) -> DataFrame:
     return with_delta(counted)
 
 
+def value_count_deltas_from_presence(presence: DataFrame, columns: list[str]) -> DataFrame:
+    """The same frequencies from a stored row-presence aggregate.
+
+    Every row of either side belongs to exactly one presence row, which
+    carries its copy count per side, so summing those counts per (column,
+    value) gives exact frequencies without reading the sources again.
+    """
+    counted = (
+        unpivot(presence, columns, keep=["left_count", "right_count"])
+        .groupBy(COLUMN_INDEX, "value")
+        .agg(
+            F.sum("left_count").cast("long").alias("datasource1"),
+            F.sum("right_count").cast("long").alias("datasource2"),
+        )
+    )
+    return with_delta(counted)
+
+
 def with_delta(counted: DataFrame) -> DataFrame:
     d1, d2 = F.col("datasource1"), F.col("datasource2")
     return counted.withColumn("delta", d1 - d2).withColumn(

@@ -92,6 +92,7 @@ class Comparison:
         self._right_count = right_count
         self._presence: DataFrame | None = None
         self._pairs: DataFrame | None = None
+        self._presence_stored = False
 
     # -- shared intermediates -------------------------------------------------
 
@@ -178,6 +179,16 @@ class Comparison:
         return keyed.row_differences(self.pair, self.keys, self.aligned_pairs())
 
     def missing_keys(self) -> DataFrame:
+        if self._presence_stored and self.keys:
+            presence = self.row_presence()
+            per_key = presence.groupBy(*self.keys).agg(
+                F.max(F.col("left_count") > 0).alias("__in_left"),
+                F.max(F.col("right_count") > 0).alias("__in_right"),
+            )
+            return per_key.where(F.col("__in_left") != F.col("__in_right")).select(
+                F.when(F.col("__in_left"), F.lit("Datasource1")).otherwise(F.lit("Datasource2")).alias("_datasource"),
+                *self.keys,
+            )
         return keyed.missing_keys(self.pair, self.keys)
 
     def cell_mismatches(self) -> DataFrame:
@@ -194,6 +205,9 @@ class Comparison:
         return distribution.value_count_deltas(self.pair)
 
     def column_value_diffs(self) -> DataFrame:
+        if self._presence_stored:
+            deltas = distribution.value_count_deltas_from_presence(self.row_presence(), self.common)
+            return distribution.column_value_diffs(self.pair, self.topn, deltas)
         return distribution.column_value_diffs(self.pair, self.topn)
 
     def column_drift_ranking(self) -> DataFrame:
@@ -322,6 +336,7 @@ class Comparison:
         if self.common:
             self.row_presence().write.parquet(f"{work}/row_presence")
             self._presence = spark.read.parquet(f"{work}/row_presence")
+            self._presence_stored = True
         if self.keys:
             self.aligned_pairs().write.parquet(f"{work}/aligned_pairs")
             self._pairs = spark.read.parquet(f"{work}/aligned_pairs")

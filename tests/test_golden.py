@@ -169,3 +169,11 @@ def test_hot_keys_rank_across_tasks(spark, monkeypatch):
     split = Comparison(left, right, "k")
     assert sorted(rows(split.cell_mismatches())) == expected
     assert split.key_aligned_rows().count() == Comparison(left, right, "k").key_aligned_rows().count()
+
+
+def test_written_views_equal_lazy_views(spark, pair, scratch):
+    fresh = Comparison(pair.pair.raw_left, pair.pair.raw_right, "id")
+    paths = fresh.write(f"{scratch}/report")
+    for name in ("missing_keys", "column_value_diffs", "findings", "summary", "unmatched_rows"):
+        stored = sorted(rows(spark.read.parquet(paths[name])))
+        assert stored == sorted(rows(getattr(pair, name)())), name
