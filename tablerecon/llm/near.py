@@ -138,7 +138,10 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         heads = heads.select("value", F.col("id").alias("head"), F.col("label").alias("head_label"))
         apart = live.join(heads, "value").where("label <> head_label")
         pairs = apart.select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b")).distinct()
-        labels = merged(labels, _links(pairs, known, least, round(similarity * 100)).join(labels.withColumnsRenamed({"id": "a", "label": "la"}), "a").join(labels.withColumnsRenamed({"id": "b", "label": "lb"}), "b").select(F.col("la").alias("a"), F.col("lb").alias("b")))
+        links = _links(pairs, known, least, round(similarity * 100))
+        for name in ("a", "b"):
+            links = links.join(labels.withColumnRenamed("id", name), name).withColumn(name, F.col("label")).drop("label")
+        labels = merged(labels, links)
         done, more = more, more * 8
 
     lowest = labels.groupBy("label").agg(F.min("id").alias("component_id"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablerecon.llm import copies, language, mixing, packing, secrets, substrings, warc
+from tablerecon.llm import copies, language, mixing, near, nearest, packing, secrets, substrings, warc
 from tablerecon.session import new_run_dir
 
 
@@ -69,3 +69,14 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_dir(spark, "warc-archives")
     warc.write_archives(_table(spark, data_dir, "pages"), path)
     return warc.pages_of(warc.read_archives(spark, path))
+
+
+def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their runs of four words."""
+    return near.near_groups(_table(spark, data_dir, "documents"), words=4, similarity=0.8)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For one vector in fifty, the five others with the highest inner products."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return nearest.top_products(vectors, vectors.where("vec_id % 50 = 0"))
