@@ -39,7 +39,7 @@ from tablerecon.llm.stored import stored
 #: Window starts handled at once; longer texts are worked through in pieces.
 _PIECE = 1 << 20
 #: Bytes of surroundings refined together in a task.
-_BLOCK = 16 << 20
+_BLOCK = 2 << 20
 #: Different members up to which a bucket is refined inside one task.
 TASK_BUCKET = 2000
 
