@@ -13,6 +13,8 @@ meet there often enough are compared on their full sets:
   are skipped, and only lists that still hold unconnected members go on, with
   more documents to compare. A large group of copies costs one comparison each,
   and every pair that could still connect something is looked at in the end.
+  From then on a pair must also share one of both sets' rarest shingles, which
+  similar sets always do and texts with a passage in common don't.
 
 Texts with equal sets are one document throughout. Groups are the connected
 components of the links. Null texts and texts without words link with nothing.
@@ -101,15 +103,25 @@ def _agreements(left: Column | str, right: Column | str) -> Column:
     return F.size(F.filter(F.arrays_zip(F.col(left).alias("l"), F.col(right).alias("r")), lambda v: v["l"] == v["r"]))
 
 
-def _postings(singles: DataFrame, least: int) -> DataFrame:
-    """(value, id, shared): each document under its rarest values; shared says how widely its values are."""
+def _prefixes(singles: DataFrame, least: int) -> DataFrame:
+    """(id, shared, prefix): the rarest values of each document; shared says how common its values are."""
     posted = singles.select("id", F.explode("signature").alias("value"))
     often = posted.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
     values = posted.join(often, "value").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "value"))).alias("values"))
     own = COORDINATES - F.size("values")  # values that no other document has come first
     prefix = F.slice("values", 1, F.greatest(F.lit(0), COORDINATES - least + 1 - own))
     shared = F.aggregate("values", F.lit(0).cast("long"), lambda total, v: total + v["n"])
-    return values.select("id", shared.alias("shared"), F.explode(prefix).alias("at")).select(F.col("at.value").alias("value"), "id", "shared")
+    return values.select("id", shared.alias("shared"), F.transform(prefix, lambda v: v["value"]).alias("prefix")).where(F.size("prefix") > 0)
+
+
+def _rarest(known: DataFrame, percent: int) -> DataFrame:
+    """(id, rarest): so many of each set's rarest shingles that similar sets share one of them."""
+    runs = known.select("id", F.explode("runs").alias("run"))
+    often = runs.groupBy("run").agg(F.count("*").alias("n"))
+    ordered = runs.join(often, "run").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "run"))).alias("runs"))
+    size = F.size("runs")
+    few = size - F.ceil(size * percent / 100) + 1
+    return ordered.select("id", F.transform(F.slice("runs", F.lit(1), few.cast("int")), lambda r: r["run"]).alias("rarest"))
 
 
 def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -119,11 +131,13 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     classes = sketches.where("n_shingles > 0").groupBy("name").agg(F.min("id").alias("first"))
     singles = sketches.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
     least = least_agreements(similarity)
-    postings = stored(_postings(singles, least), "near-postings")
-    members = postings.select("id").distinct()
+    prefixes = stored(_prefixes(singles, least), "near-prefixes")
+    members = prefixes.select("id")
     sets = texts.join(members, "id", "left_semi").mapInArrow(_sets(words), "id long, runs array<long>")
     known = stored(sets.join(sketches.select("id", "signature"), "id"), "near-sets")
 
+    percent = round(similarity * 100)
+    postings = prefixes.select("id", "shared", F.explode("prefix").alias("value"))
     labels = members.withColumn("label", F.col("id"))
     done, more = 0, 1
     while True:
@@ -133,12 +147,20 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         live = stored(live.join(open_lists, "value"), "near-live")
         if live.isEmpty():
             break
+        if done == 1:
+            open_sets = known.join(live.select("id").distinct(), "id", "left_semi")
+            details = stored(_rarest(open_sets, percent).join(prefixes.select("id", "prefix"), "id"), "near-details")
+        if done:
+            live = live.join(details, "id")
         place = F.row_number().over(Window.partitionBy("value").orderBy(F.desc("shared"), "id"))
         heads = live.withColumn("place", place).where(F.col("place") <= more).where(F.col("place") > done)
-        heads = heads.select("value", F.col("id").alias("head"), F.col("label").alias("head_label"))
+        heads = heads.select("value", *(F.col(c).alias(f"head_{c}") for c in live.columns if c != "value"))
         apart = live.join(heads, "value").where("label <> head_label")
-        pairs = apart.select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b")).distinct()
-        links = _links(pairs, known, least, round(similarity * 100))
+        if done:  # several heads now: a pair is looked at in the first list that has both
+            apart = apart.where(F.element_at(F.array_intersect("prefix", "head_prefix"), 1) == F.col("value"))
+            apart = apart.where(F.arrays_overlap("rarest", "head_rarest"))
+        pairs = apart.select(F.least("id", "head_id").alias("a"), F.greatest("id", "head_id").alias("b")).distinct()
+        links = _links(pairs, known, least, percent)
         for name in ("a", "b"):
             links = links.join(labels.withColumnRenamed("id", name), name).withColumn(name, F.col("label")).drop("label")
         labels = merged(labels, links)

@@ -48,9 +48,12 @@ def write_archives(
     date: str = "2024-01-01T00:00:00Z",
     shared_from: int = 100,
     rows_per_file: int = 100_000,
+    compression: str = "gzip",
 ) -> None:
     """Write one record for each page into the new folder ``path``.
 
+    With gzip a file is read by one task; ``compression`` none lets several share it.
+
     Of equal payloads of at least ``shared_from`` bytes, the page with the
     smallest id is the response that the others refer to. Null html is an empty
     payload; a null url leaves the target header out. Ids must be unique.
@@ -80,7 +83,7 @@ def write_archives(
         body,
         F.lit(CLOSE[:-1]),  # the writer ends each row with the last line feed
     )
-    rows.join(listed, "id", "left").select(record).write.option("maxRecordsPerFile", rows_per_file).text(path)
+    rows.join(listed, "id", "left").select(record).write.option("maxRecordsPerFile", rows_per_file).text(path, compression=compression)
 
 
 def _candidates(spark: SparkSession, path: str) -> DataFrame:
@@ -144,6 +147,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     single = chain.where("pieces = 1").join(read, "whole").select("record.*")
     # Payloads with a magic inside: fetch their pieces by digest and join them again.
     torn = chain.where("pieces > 1")
+    if torn.isEmpty():
+        return single
     texts = scanned.select(F.sha2("value", 256).alias("whole"), "value").join(torn.select("whole").distinct(), "whole", "left_semi")
     pieces = F.array_sort(F.collect_list(F.struct("at", "value")))
     joined = torn.join(texts.dropDuplicates(["whole"]), "whole").groupBy("file", "start").agg(F.array_join(F.transform(pieces, lambda p: p["value"]), MAGIC).alias("value"))

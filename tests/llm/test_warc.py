@@ -2,6 +2,8 @@
 
 import hashlib
 
+import pytest
+
 from tablerecon.llm.warc import MAGIC, pages_of, read_archives, write_archives
 
 
@@ -20,12 +22,13 @@ def want(pages):
     return out
 
 
-def test_round_trip(spark, scratch):
+@pytest.mark.parametrize("compression", ["gzip", "none"])
+def test_round_trip(spark, scratch, compression):
     shown = fake_record("HTTP/1.1 200 OK\r\n\r\ninner")
     htmls = [None, "", "a", "a", "é" * 50, "é" * 50, "é" * 49, "x\r\n\r\ny" * 40, MAGIC, MAGIC * 9, shown, "<p>" + shown * 3, shown + "tail", "z" * 300_000]
     pages = [(k, f"http://example.com/{k}\r\nWARC-Type: no" if k % 3 else None, h) for k, h in enumerate([*htmls, *htmls, "last"])]
     spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3).createOrReplaceTempView("pages_in")
-    write_archives(spark.table("pages_in"), f"{scratch}/warc", rows_per_file=7)
+    write_archives(spark.table("pages_in"), f"{scratch}/warc", rows_per_file=7, compression=compression)
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     try:
         for size in ("134217728", "5000"):  # whole files, then many blocks to a file
