@@ -13,8 +13,9 @@ meet there often enough are compared on their full sets:
   are skipped, and only lists that still hold unconnected members go on, with
   more documents to compare. A large group of copies costs one comparison each,
   and every pair that could still connect something is looked at in the end.
-  From then on a pair must also share one of both sets' rarest shingles, which
-  similar sets always do and texts with a passage in common don't.
+  From then on a pair must also share one of both sets' rarest shingles, early
+  enough that the rest can make them similar. Texts that have only a passage in
+  common fail that.
 
 Texts with equal sets are one document throughout. Groups are the connected
 components of the links. Null texts and texts without words link with nothing.
@@ -115,13 +116,15 @@ def _prefixes(singles: DataFrame, least: int) -> DataFrame:
 
 
 def _rarest(known: DataFrame, percent: int) -> DataFrame:
-    """(id, rarest): so many of each set's rarest shingles that similar sets share one of them."""
+    """(id, size, common, rarest): common counts what another set has too,
+    and rarest holds so many of the rarest shingles that similar sets share one of them."""
     runs = known.select("id", F.explode("runs").alias("run"))
     often = runs.groupBy("run").agg(F.count("*").alias("n"))
     ordered = runs.join(often, "run").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "run"))).alias("runs"))
     size = F.size("runs")
     few = size - F.ceil(size * percent / 100) + 1
-    return ordered.select("id", F.transform(F.slice("runs", F.lit(1), few.cast("int")), lambda r: r["run"]).alias("rarest"))
+    common = F.size(F.filter("runs", lambda r: r["n"] > 1)).alias("common")
+    return ordered.select("id", size.alias("size"), common, F.transform(F.slice("runs", F.lit(1), few.cast("int")), lambda r: r["run"]).alias("rarest"))
 
 
 def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -157,8 +160,12 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         heads = heads.select("value", *(F.col(c).alias(f"head_{c}") for c in live.columns if c != "value"))
         apart = live.join(heads, "value").where("label <> head_label")
         if done:  # several heads now: a pair is looked at in the first list that has both
-            apart = apart.where(F.element_at(F.array_intersect("prefix", "head_prefix"), 1) == F.col("value"))
-            apart = apart.where(F.arrays_overlap("rarest", "head_rarest"))
+            apart = apart.where(_can_link(F.least("common", "head_common"), percent))
+            apart = apart.where(F.get(F.array_intersect("prefix", "head_prefix"), F.lit(0)) == F.col("value"))
+            # Only what follows the first common shingle in both sets can be common too.
+            first = F.get(F.array_intersect("rarest", "head_rarest"), F.lit(0))
+            rest = [F.col(f"{side}size") + 1 - F.array_position(f"{side}rarest", first) for side in ("", "head_")]
+            apart = apart.where(_can_link(F.least(*rest), percent))
         pairs = apart.select(F.least("id", "head_id").alias("a"), F.greatest("id", "head_id").alias("b")).distinct()
         links = _links(pairs, known, least, percent)
         for name in ("a", "b"):
@@ -177,6 +184,11 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     )
 
 
+def _can_link(most: Column, percent: int) -> Column:
+    """Whether two sets are similar enough if they have at most ``most`` shingles in common."""
+    return 100 * most >= percent * (F.col("size") + F.col("head_size") - most)
+
+
 def _links(pairs: DataFrame, known: DataFrame, least: int, percent: int) -> DataFrame:
     """The pairs that agree in enough coordinates and whose full sets are similar enough."""
     side = lambda name: known.select(F.col("id").alias(name), F.col("signature").alias(f"s_{name}"), F.col("runs").alias(f"r_{name}"))
