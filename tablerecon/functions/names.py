@@ -11,7 +11,9 @@ delimited headers are parsed.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
+from itertools import chain, count
 
 # Anything that is not a letter or digit (``\W``), plus the underscore itself.
 _SEPARATOR_RUN = re.compile(r"[\W_]+")
@@ -28,20 +30,16 @@ def normalize_name(name: object) -> str:
 def normalize_names(names: Sequence[object]) -> list[str]:
     """Normalize a table's column names, keeping them unique in column order.
 
-    An empty result becomes ``unnamed_<position>``. A name already taken by an
-    earlier column takes the first free ``<name>_2``, ``<name>_3``, ...
+    An empty result becomes ``unnamed_<position>``. A name that an earlier
+    column has gets the next number from 2 that makes it new.
     """
-    taken: set[str] = set()
-    result: list[str] = []
+    numbers = defaultdict(lambda: count(2))  # for each name, those not tried yet
+    columns: dict[str, int] = {}
     for position, raw in enumerate(names):
         base = normalize_name(raw) or f"unnamed_{position}"
-        candidate, suffix = base, 2
-        while candidate in taken:
-            candidate = f"{base}_{suffix}"
-            suffix += 1
-        taken.add(candidate)
-        result.append(candidate)
-    return result
+        spellings = chain([base], (f"{base}_{n}" for n in numbers[base]))
+        columns[next(s for s in spellings if s not in columns)] = position
+    return list(columns)
 
 
 def parse_key_text(key_text: str | None) -> list[str]:
@@ -55,32 +53,11 @@ def parse_key_text(key_text: str | None) -> list[str]:
     return [normalize_name(part) for part in parts]
 
 
-def dedupe_header(names: Iterable[str | None]) -> list[str]:
-    """Apply delimited-file header rules before normalization.
-
-    A blank header at position p becomes ``Unnamed: p``. A name seen before
-    gets ``.<n>`` appended, where n counts its earlier uses; if that result is
-    itself taken, the same rule repeats on it (the behaviour of common CSV
-    readers, so ``Amount, Amount`` reads as ``Amount, Amount.1``).
-    """
-    uses: dict[str, int] = {}
-    out: list[str] = []
-    for position, raw in enumerate(names):
-        name = raw if raw is not None and raw != "" else f"Unnamed: {position}"
-        while uses.get(name, 0):
-            earlier = uses[name]
-            uses[name] = earlier + 1
-            name = f"{name}.{earlier}"
-        uses[name] = 1
-        out.append(name)
-    return out
-
-
 # -- the same rules as Spark expressions over an array of names -----------------
 #
 # Delimited headers are data, one array per file, so their names are
 # normalized inside Spark with higher-order functions rather than on the
-# driver. The rules are those of normalize_names and dedupe_header above
+# driver. The rules are those of normalize_names above
 # (Unicode letters and digits are \p{L} and \p{N}).
 
 

@@ -83,9 +83,11 @@ def late_changes(changes: DataFrame) -> DataFrame:
     """
     distinct = dedup_changes(changes).select(SEQ, COMMIT)
     with_prior = exclusive_running_max(distinct, [], SEQ, COMMIT, "max_prior_commit_ts")
-    lateness = F.unix_micros(F.col("max_prior_commit_ts").cast("timestamp")) - F.unix_micros(
-        F.col(COMMIT).cast("timestamp")
-    )
+    # The times have no zone, so their difference must not depend on the session's.
+    gap = F.col("max_prior_commit_ts") - F.col(COMMIT)
+    part = lambda unit: F.extract(F.lit(unit), gap)
+    minutes = (part("DAY").cast("long") * 24 + part("HOUR")) * 60 + part("MINUTE")
+    lateness = minutes * 60_000_000 + part("SECOND") * 1_000_000
     return with_prior.where(F.col("max_prior_commit_ts") > F.col(COMMIT)).select(
         SEQ, COMMIT, "max_prior_commit_ts", lateness.cast("long").alias("lateness_us")
     )

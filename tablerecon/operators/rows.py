@@ -30,8 +30,7 @@ LEFT_COUNT = "left_count"
 RIGHT_COUNT = "right_count"
 COPY = "__copy"
 
-# Copy counts up to this size expand in place; larger groups are first split
-# into chunks of this many copies that are spread over tasks.
+# Copies of a row are made in chunks of this many, which are spread over tasks.
 CHUNK_ROWS = 4096
 
 
@@ -51,56 +50,36 @@ def row_presence(pair: PreparedPair) -> DataFrame:
 def expand_copies(df: DataFrame, count_col: str) -> DataFrame:
     """Turn a row with a copy count into that many rows, numbered by ``__copy``.
 
-    Small counts expand in place. A group with more than ``CHUNK_ROWS`` copies
-    is cut into chunk records that are hash-spread over tasks before they
-    expand, so one huge group of copies never lands in a single task.
+    The copies are cut into chunks that are dealt to tasks before they expand,
+    so one huge group of copies never lands in a single task.
     """
-    count = F.col(count_col)
-    small = df.where(count <= CHUNK_ROWS).withColumn(
-        COPY, F.explode(F.sequence(F.lit(0).cast("long"), count.cast("long") - 1))
+    copies = F.col(count_col).cast("long")
+    last = F.floor((copies - 1) / CHUNK_ROWS)
+    chunks = df.withColumn("__chunk", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    first = F.col("__chunk") * CHUNK_ROWS
+    numbers = F.sequence(first, F.least(copies, first + CHUNK_ROWS) - 1)
+    return chunks.repartition(*chunks.columns).withColumn(COPY, F.explode(numbers)).drop("__chunk")
+
+
+def one_sided(presence: DataFrame, common: list[str]) -> DataFrame:
+    """Copies of rows that only one side holds, labelled, with a ``__copy`` number."""
+    label = F.when(F.col(RIGHT_COUNT) == 0, LEFT_LABEL).otherwise(RIGHT_LABEL)
+    rows = presence.where((F.col(LEFT_COUNT) == 0) | (F.col(RIGHT_COUNT) == 0)).select(
+        label.alias(DATASOURCE), *common, (F.col(LEFT_COUNT) + F.col(RIGHT_COUNT)).alias("__n")
     )
-    chunk = F.col("__chunk")
-    big = (
-        df.where(count > CHUNK_ROWS)
-        .withColumn(
-            "__chunk",
-            F.explode(F.sequence(F.lit(0).cast("long"), F.floor((count - 1) / CHUNK_ROWS))),
-        )
-        .repartition("__chunk")
-        .withColumn(
-            COPY,
-            F.explode(
-                F.sequence(
-                    chunk * CHUNK_ROWS,
-                    F.least(count.cast("long"), (chunk + 1) * CHUNK_ROWS) - 1,
-                )
-            ),
-        )
-        .drop("__chunk")
-    )
-    return small.unionByName(big)
-
-
-def one_sided(presence: DataFrame, common: list[str], side: int) -> DataFrame:
-    """Copies of rows that only one side holds, with a ``__copy`` number."""
-    mine, other = (LEFT_COUNT, RIGHT_COUNT) if side == 1 else (RIGHT_COUNT, LEFT_COUNT)
-    label = LEFT_LABEL if side == 1 else RIGHT_LABEL
-    rows = presence.where((F.col(other) == 0) & (F.col(mine) > 0)).select(
-        *common, F.col(mine).alias("__n")
-    )
-    return expand_copies(rows, "__n").select(F.lit(label).alias(DATASOURCE), *common, COPY)
+    return expand_copies(rows, "__n").drop("__n")
 
 
 def only_in_datasource1(pair: PreparedPair, presence: DataFrame | None = None) -> DataFrame:
     """Left rows with no equal right row, every copy kept. Row order is open."""
     presence = presence if presence is not None else row_presence(pair)
-    return one_sided(presence, pair.common, 1).drop(COPY)
+    return one_sided(presence.where(F.col(RIGHT_COUNT) == 0), pair.common).drop(COPY)
 
 
 def only_in_datasource2(pair: PreparedPair, presence: DataFrame | None = None) -> DataFrame:
     """Right rows with no equal left row, every copy kept. Row order is open."""
     presence = presence if presence is not None else row_presence(pair)
-    return one_sided(presence, pair.common, 2).drop(COPY)
+    return one_sided(presence.where(F.col(LEFT_COUNT) == 0), pair.common).drop(COPY)
 
 
 def sort_columns(common: list[str], keys: list[str]) -> list[str]:
@@ -119,7 +98,7 @@ def unmatched_rows(
     """
     presence = presence if presence is not None else row_presence(pair)
     common = pair.common
-    both = one_sided(presence, common, 1).unionByName(one_sided(presence, common, 2))
+    both = one_sided(presence, common)
     order = sort_columns(common, keys or [])
     return both.orderBy(*order, DATASOURCE, COPY).drop(COPY)
 

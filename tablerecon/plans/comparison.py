@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tablerecon.functions.frames import literal_frame
+from tablerecon.functions.names import normalize_names
 from tablerecon.operators import distribution, keyed, rows, schema, views
 from tablerecon.operators.align import PreparedPair, align_columns, prepare
 
@@ -130,8 +131,6 @@ class Comparison:
             return self._left_count.select(F.col("rows").alias("left_rows")).crossJoin(
                 self._right_count.select(F.col("rows").alias("right_rows"))
             )
-        if self.common:
-            return rows.unmatched_count(self.row_presence()).select("left_rows", "right_rows")
         left = self.pair.raw_left.agg(F.count(F.lit(1)).alias("left_rows"))
         right = self.pair.raw_right.agg(F.count(F.lit(1)).alias("right_rows"))
         return left.crossJoin(right)
@@ -385,13 +384,14 @@ def sampled_compare(
     """Low-memory check: compare only the first ``sample_rows`` of each side
     (ordered by key, then the other columns) while reporting full row counts.
     """
-    from tablerecon.sources.limited import first_rows
+    from tablerecon.sources.limited import canonical_order, first_rows
 
+    in_right = set(normalize_names(right.columns))
+    common = [n for n in normalize_names(left.columns) if n in in_right]
     left_count = left.agg(F.count(F.lit(1)).alias("rows"))
     right_count = right.agg(F.count(F.lit(1)).alias("rows"))
     return Comparison(
-        first_rows(left, sample_rows, keys),
-        first_rows(right, sample_rows, keys),
+        *(first_rows(side, sample_rows, order=canonical_order(side, keys, common)) for side in (left, right)),
         keys,
         left_count=left_count,
         right_count=right_count,

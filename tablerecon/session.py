@@ -1,8 +1,8 @@
 """Where jobs keep intermediate and written results.
 
 Jobs write only under the shared folder the cluster names in
-``spark.checkpoint.dir`` (a path every executor can reach), each run in a
-fresh sub-folder. The setting is read from the session, never invented here.
+``spark.checkpoint.dir`` (a path every executor can reach) or, where that is
+unset, in the warehouse folder, each run in a fresh sub-folder.
 """
 
 from __future__ import annotations
@@ -13,19 +13,15 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 
-class SharedDirMissingError(RuntimeError):
-    """The session names no shared checkpoint folder."""
-
-
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder from ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
+    """The first one set: ``spark.checkpoint.dir``, the context's checkpoint folder, the warehouse."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    raise SharedDirMissingError("set spark.checkpoint.dir to a folder shared by all executors")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -38,8 +34,3 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{shared_dir(spark)}/tablerecon/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
-
-
-def job_dir(spark: SparkSession, job: str) -> str:
-    """A stable folder for a job that resumes across runs (its own progress lives there)."""
-    return f"{shared_dir(spark)}/tablerecon/{job}"

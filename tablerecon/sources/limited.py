@@ -18,14 +18,16 @@ from tablerecon.functions.canonical import canonical_column
 from tablerecon.functions.names import normalize_names, parse_key_text
 
 
-def canonical_order(df: DataFrame, keys: str | Sequence[str] | None = None) -> list[Column]:
-    """Key columns' canonical text, then the other columns' text in column order."""
+def canonical_order(
+    df: DataFrame, keys: str | Sequence[str] | None = None, columns: Sequence[str] | None = None
+) -> list[Column]:
+    """Key columns' canonical text, then that of ``columns`` (normalized names; default: all) in their order."""
     fields = df.schema.fields
     names = normalize_names([f.name for f in fields])
     key_names = parse_key_text(keys if isinstance(keys, str) or keys is None else ",".join(keys))
     text = {n: canonical_column(df[f.name], f.dataType) for n, f in zip(names, fields)}
     ordered = [text[k] for k in key_names if k in text]
-    ordered += [text[n] for n in names if n not in key_names]
+    ordered += [text[n] for n in columns or names if n not in key_names]
     return ordered
 
 

@@ -107,3 +107,16 @@ def test_stream_dedup_and_daily_counts(spark, feed_rows, scratch):
     assert sorted(r["change_seq"] for r in deduped.collect()) == [1, 2, 3, 4, 5, 6, 7]
     per_day = stream_changes_per_day(spark, stream_source(spark, path, schema, 1), new_run_dir(spark, "test_days"))
     assert sorted(map(tuple, per_day.collect())) == sorted(map(tuple, ch.changes_per_day(feed).collect()))
+
+
+def test_lateness_ignores_the_session_zone(spark):
+    # Made-up commits on either side of a clock change in Berlin.
+    feed = spark.createDataFrame(
+        [(1, dt.datetime(2026, 3, 29, 4, 0, 0, 250), "I", 1.0, "1"), (2, dt.datetime(2026, 3, 28, 1, 30), "U", 1.0, "2")], FEED_SCHEMA
+    )
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        late = ch.late_changes(feed).select("change_seq", "lateness_us").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [tuple(r) for r in late] == [(2, (26 * 60 + 30) * 60_000_000 + 250)]

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablerecon.functions.names import (
-    dedupe_header,
     dedupe_header_expr,
     normalize_names,
     normalize_names_expr,
@@ -36,18 +35,21 @@ def test_spark_normalization_matches(spark, names, expected):
     assert df.select(normalize_names_expr(F.col("n"))).first()[0] == expected
 
 
-def test_header_rules():
-    assert dedupe_header(["Id", "Amt", "Amt", "", "Note", "D"]) == ["Id", "Amt", "Amt.1", "Unnamed: 3", "Note", "D"]
-    assert normalize_names(dedupe_header(["Id", "Amt", "Amt", "", "Note", "D"])) == [
-        "id", "amt", "amt_1", "unnamed_3", "note", "d",
-    ]
-    assert dedupe_header(["A", "A", "A"]) == ["A", "A.1", "A.2"]
+HEADERS = [
+    (["Id", "Amt", "Amt", "", "Note", "Amt"], ["Id", "Amt", "Amt.1", "Unnamed: 3", "Note", "Amt.2"]),
+    (["", None, "A"], ["Unnamed: 0", "Unnamed: 1", "A"]),
+]
 
 
-def test_spark_header_rules(spark):
-    names = ["Id", "Amt", "Amt", "", "Note", "Amt"]
-    df = spark.range(1).select(F.array(*[F.lit(n) for n in names]).alias("n"))
-    assert df.select(dedupe_header_expr(F.col("n"))).first()[0] == dedupe_header(names)
+@pytest.mark.parametrize("names,expected", HEADERS)
+def test_header_rules(spark, names, expected):
+    df = spark.createDataFrame([(names,)], "n array<string>")
+    assert df.select(dedupe_header_expr(F.col("n"))).first()[0] == expected
+
+
+def test_wide_repeated_header():
+    names = normalize_names(["Amount"] * 20_000)
+    assert names[:2] == ["amount", "amount_2"] and names[-1] == "amount_20000"
 
 
 def test_parse_key_text():

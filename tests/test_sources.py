@@ -37,3 +37,12 @@ def test_limited_scan_orders_and_counts(spark):
     out = limited_scan(df, 3, keys="id").collect()
     assert [(r["id"], r["v"], r["sample_rows"]) for r in out] == [(1, "a", 3), (1, "a", 3), (2, "b", 3)]
     assert first_rows(df, 0).count() == 4
+
+
+def test_sampled_sides_break_ties_alike(spark):
+    from tablerecon.plans.comparison import sampled_compare
+
+    # Made-up rows: one key, and columns in another order on the right.
+    left = spark.createDataFrame([(1, "a", "z"), (1, "b", "y")], "id long, p string, q string")
+    right = left.select("id", "q", "p")
+    assert sampled_compare(left, right, 1, "id").unmatched_rows().count() == 0
