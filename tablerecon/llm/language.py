@@ -122,15 +122,15 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sampl
     share = min(1.0, sample / max(1, texts))
     keyed = known.withColumn("key", F.xxhash64("text"))
     chosen = keyed.where(F.pmod("key", F.lit(1_000_003)) < int(share * 1_000_003))
-    rows = chosen.mapInArrow(_sparse, "lang string, features array<int>, counts array<int>, key long").toArrow().to_pylist()
-    if not rows:
+    rows = chosen.mapInArrow(_sparse, "lang string, features array<int>, counts array<int>, key long").toArrow()
+    if not len(rows):
         return Model([], idf, np.zeros((FEATURES, 0), np.float32), 1.0)
-    rows.sort(key=lambda r: (r["key"], r["lang"]))  # the same order on every run
-    languages = sorted({r["lang"] for r in rows})
+    rows = rows.sort_by([("key", "ascending"), ("lang", "ascending")])  # the same order on every run
+    languages = sorted(rows["lang"].unique().to_pylist())
     data = []
-    for r in rows:
-        at = np.array(r["features"])
-        data.append((at, _weighted(at, np.array(r["counts"]), idf), languages.index(r["lang"])))
+    for lang, features, counts in zip(*(rows[c] for c in ("lang", "features", "counts"))):
+        at = features.values.to_numpy()
+        data.append((at, _weighted(at, counts.values.to_numpy(), idf), languages.index(lang.as_py())))
     apart = data[::5] if len(data) >= 50 else data
     weights = _follow_leader([d for k, d in enumerate(data) if k % 5 or apart is data], len(languages))
     scores = np.array([x @ weights[at] for at, x, _ in apart]).reshape(len(apart), len(languages))
