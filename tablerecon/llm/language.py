@@ -18,6 +18,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,16 +93,16 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def _follow_leader(rows: list, classes: int, epochs: int = 3, rate: float = 1.0, l1: float = 0.02, l2: float = 0.01) -> np.ndarray:
-    """Weights (features x classes) after some passes over (features, values, class) rows."""
+def _follow_leader(rows: list, idf: np.ndarray, classes: int, epochs: int = 3, rate: float = 1.0, l1: float = 0.02, l2: float = 0.01) -> np.ndarray:
+    """Weights (features x classes) after some passes over (features, counts, class) rows."""
     z, n = np.zeros((FEATURES, classes)), np.zeros((FEATURES, classes))
 
     def weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
         return -np.sign(z) * np.maximum(np.abs(z) - l1, 0) / ((1 + np.sqrt(n)) / rate + l2)
 
     for _ in range(epochs):
-        for at, x, label in rows:
-            w = weights(z[at], n[at])
+        for at, counts, label in rows:
+            x, w = _weighted(at, counts, idf), weights(z[at], n[at])
             error = _softmax(x @ w)
             error[label] -= 1
             slope = x[:, None] * error
@@ -125,15 +126,13 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sampl
     rows = chosen.mapInArrow(_sparse, "lang string, features array<int>, counts array<int>, key long").toArrow()
     if not len(rows):
         return Model([], idf, np.zeros((FEATURES, 0), np.float32), 1.0)
-    rows = rows.sort_by([("key", "ascending"), ("lang", "ascending")])  # the same order on every run
     languages = sorted(rows["lang"].unique().to_pylist())
-    data = []
-    for lang, features, counts in zip(*(rows[c] for c in ("lang", "features", "counts"))):
-        at = features.values.to_numpy()
-        data.append((at, _weighted(at, counts.values.to_numpy(), idf), languages.index(lang.as_py())))
+    order = pc.sort_indices(rows.select(["key", "lang"]), [("key", "ascending"), ("lang", "ascending")])  # the same on every run
+    # Views of the collected columns, so the driver holds the sample once.
+    data = [(*(rows[c][k].values.to_numpy() for c in ("features", "counts")), languages.index(rows["lang"][k].as_py())) for k in order.to_pylist()]
     apart = data[::5] if len(data) >= 50 else data
-    weights = _follow_leader([d for k, d in enumerate(data) if k % 5 or apart is data], len(languages))
-    scores = np.array([x @ weights[at] for at, x, _ in apart]).reshape(len(apart), len(languages))
+    weights = _follow_leader([d for k, d in enumerate(data) if k % 5 or apart is data], idf, len(languages))
+    scores = np.array([_weighted(at, counts, idf) @ weights[at] for at, counts, _ in apart]).reshape(len(apart), len(languages))
     labels = np.array([label for *_, label in apart], int)
     doubt = 1 / (len(labels) + 2)  # so that no errors on few rows don't mean certainty
 
