@@ -96,18 +96,17 @@ def normalize_names_expr(names):
 
 
 def dedupe_header_expr(names):
-    """Spark expression: blank header names become ``Unnamed: p``; the k-th
-    earlier repeat of a name gets ``.k``."""
+    """Spark expression: blank header names become ``Unnamed: p``, and a later copy
+    of a name gets the first of ``.1``, ``.2``, ... that the header doesn't hold yet."""
     F = _spark_functions()
     filled = F.transform(
         names,
         lambda n, i: F.when(F.coalesce(n, F.lit("")) == "", F.concat(F.lit("Unnamed: "), i.cast("string"))).otherwise(n),
     )
-    return F.transform(
-        filled,
-        lambda n, i: F.when(
-            F.size(F.filter(F.slice(filled, 1, i), lambda m: m == n)) == 0, n
-        ).otherwise(
-            F.concat(n, F.lit("."), F.size(F.filter(F.slice(filled, 1, i), lambda m: m == n)).cast("string"))
-        ),
-    )
+
+    def add(done, name):
+        numbered = F.transform(F.sequence(F.lit(1), 2 * F.size(filled)), lambda k: F.concat(name, F.lit("."), k.cast("string")))
+        new = F.get(F.array_except(numbered, F.concat(filled, done)), F.lit(0))
+        return F.concat(done, F.array(F.when(F.array_contains(done, name), new).otherwise(name)))
+
+    return F.aggregate(filled, F.array().cast("array<string>"), add)

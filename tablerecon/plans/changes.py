@@ -3,13 +3,20 @@
 The feed is read as a stream wherever the result must survive restarts and
 any split into micro-batches; the batch forms in
 :mod:`tablerecon.operators.changes` give the same final results.
+
+Jobs with a ``state_dir`` keep their stream's progress there. Called again with
+the same folder, after a stop or when more changes have come, they go on from the
+last applied change; without one, each call starts anew.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablerecon.operators import changes as ch
+from tablerecon.operators.rows import sort_columns
 from tablerecon.plans.comparison import Comparison
 from tablerecon.plans.ledger import reconcile_tables
 from tablerecon.session import new_run_dir
@@ -27,20 +34,20 @@ def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_source(spark, table_path(data_dir, FEED), schema)
 
 
-def applied_target(spark: SparkSession, data_dir: str, job: str, on_batch=None) -> DataFrame:
+def applied_target(spark: SparkSession, data_dir: str, job: str, state_dir: str | None = None) -> DataFrame:
     """Stream the feed into a stored copy of the migrated ledger; return the stored table."""
-    applier = ChangeApplier(spark, read_table(spark, data_dir, TARGET), new_run_dir(spark, job), KEY)
-    applier.run(feed_stream(spark, data_dir), on_batch)
+    applier = ChangeApplier(spark, read_table(spark, data_dir, TARGET), state_dir or new_run_dir(spark, job), KEY)
+    applier.run(feed_stream(spark, data_dir))
     return applier.store()
 
 
-def apply_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_change_feed(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The migrated ledger after every change of its feed (stored, then returned)."""
-    return applied_target(spark, data_dir, "apply_change_feed")
+    return applied_target(spark, data_dir, "apply_change_feed", state_dir)
 
 
-def change_feed_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_dedup(spark, feed_stream(spark, data_dir), new_run_dir(spark, "change_feed_dedup"))
+def change_feed_dedup(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    return stream_dedup(spark, feed_stream(spark, data_dir), state_dir or new_run_dir(spark, "change_feed_dedup"))
 
 
 def late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,43 +58,46 @@ def latest_change_per_txn(spark: SparkSession, data_dir: str) -> DataFrame:
     return ch.latest_change_per_key(read_table(spark, data_dir, FEED), KEY)
 
 
-def changes_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_changes_per_day(spark, feed_stream(spark, data_dir), new_run_dir(spark, "changes_per_day"))
+def changes_per_day(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    return stream_changes_per_day(spark, feed_stream(spark, data_dir), state_dir or new_run_dir(spark, "changes_per_day"))
 
 
-def replay_changes_and_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_changes_and_reconcile(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Apply the feed to the migrated ledger, then reconcile it with the legacy ledger."""
-    target = applied_target(spark, data_dir, "replay_changes")
+    target = applied_target(spark, data_dir, "replay_changes", state_dir)
     comparison = Comparison(read_table(spark, data_dir, LEGACY), target, KEY)
     return reconcile_tables(comparison, spark, "replay_changes_and_reconcile")
 
 
-def _streaming_report(spark: SparkSession, data_dir: str, job: str, view: str) -> DataFrame:
-    """Apply the feed as a stream and rewrite one report view after every micro-batch."""
-    out = new_run_dir(spark, job)
+def _streaming_report(spark: SparkSession, data_dir: str, view: str, state_dir: str | None) -> DataFrame:
+    """Apply the feed as a stream and write one report view anew after every micro-batch."""
+    out = state_dir or new_run_dir(spark, f"streaming_{view}")
     legacy = read_table(spark, data_dir, LEGACY)
     written: list[str] = []
 
     def refresh(target: DataFrame, batch_id: int) -> None:
         # Each refresh writes a new folder; the newest one is current.
-        path = f"{out}/{view}/refresh={len(written):06d}-batch={batch_id}"
+        path = f"{out}/{view}/refresh={time.time_ns():020d}"
         Comparison(legacy, target, KEY).view(view).write.parquet(path)
         written.append(path)
 
     applier = ChangeApplier(spark, read_table(spark, data_dir, TARGET), f"{out}/target", KEY)
     applier.run(feed_stream(spark, data_dir), refresh)
-    if not written:
+    if not written:  # nothing new since the last run
         refresh(applier.current(), -1)
     return spark.read.parquet(written[-1])
 
 
-def streaming_value_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _streaming_report(spark, data_dir, "streaming_value_deltas", "value_count_deltas")
+def streaming_value_deltas(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    return _streaming_report(spark, data_dir, "value_count_deltas", state_dir)
 
 
-def streaming_unmatched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _streaming_report(spark, data_dir, "streaming_unmatched_rows", "unmatched_rows")
+def streaming_unmatched_rows(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The one-sided rows after every change, in key order."""
+    stored = _streaming_report(spark, data_dir, "unmatched_rows", state_dir)
+    side, *columns = stored.columns
+    return stored.orderBy(*sort_columns(columns, [KEY]), side)
 
 
-def streaming_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _streaming_report(spark, data_dir, "streaming_missing_keys", "missing_keys")
+def streaming_missing_keys(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    return _streaming_report(spark, data_dir, "missing_keys", state_dir)

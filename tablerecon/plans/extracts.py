@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 
 from tablerecon.functions.names import normalize_name
 from tablerecon.operators.align import LEFT_LABEL, RIGHT_LABEL
+from tablerecon.operators.distribution import DELTA_COLUMNS, TOP_COLUMNS, TOP_VALUES, with_delta
 from tablerecon.operators.rows import COPY, expand_copies
 from tablerecon.session import new_run_dir
 from tablerecon.sources.delimited import csv_cells, parse_files
@@ -49,9 +50,9 @@ def key_column_of(dataset: F.Column) -> F.Column:
 class ParsedExtracts:
     """Parsed files of a manifest and the per-pair column layout."""
 
-    def __init__(self, files: DataFrame, lines: DataFrame) -> None:
+    def __init__(self, files: DataFrame, lines: DataFrame | None = None, parsed: tuple[DataFrame, DataFrame] | None = None) -> None:
         self.files = files
-        self.headers, self.records = parse_files(files, lines)
+        self.headers, self.records = parsed or parse_files(files, lines)
         sides = files.select("file_id", "pair_id", "side", "dataset")
         by_pair = sides.groupBy("pair_id").agg(
             F.first("dataset").alias("dataset"),
@@ -86,6 +87,15 @@ class ParsedExtracts:
             key_column_of(F.col("dataset")).alias("key"),
         ).withColumn("has_key", F.array_contains(F.col("common"), F.col("key")))
 
+    @classmethod
+    def stored(cls, files: DataFrame, lines: DataFrame, out: str) -> ParsedExtracts:
+        """Parse the files once, keep the result under ``out`` and go on from there."""
+        kept = []
+        for name, table in zip(("headers", "records"), parse_files(files, lines)):
+            table.write.parquet(f"{out}/{name}")
+            kept.append(files.sparkSession.read.parquet(f"{out}/{name}"))
+        return cls(files, parsed=tuple(kept))
+
     def pair_rows(self) -> DataFrame:
         """``pair_id, __side`` (1 source, 2 target), ``row``: values over the pair's common columns."""
         files = self.pairs.select(
@@ -240,29 +250,122 @@ class ParsedExtracts:
         return p.select("pair_id", F.inline(entries)).orderBy("pair_id", "__pos").drop("__pos")
 
 
+    def column_compare(self) -> DataFrame:
+        """Per pair: the common, source-only and target-only column lists."""
+        return self.pairs.select("pair_id", "common", "only1", "only2")
+
+    def dtype_compare(self) -> DataFrame:
+        """Per pair and common column: each file's type (``double`` if all its values are numbers)."""
+        numeric = self.headers.select("file_id", "numeric")
+        pairs = self.pairs
+        for side in ("source", "target"):
+            pairs = pairs.join(numeric.withColumnsRenamed({"file_id": f"{side}_file", "numeric": f"{side}_numeric"}), f"{side}_file")
+
+        def kind(numeric: str, names: str, name: F.Column) -> F.Column:
+            is_number = F.element_at(F.col(numeric), F.array_position(F.col(names), name).cast("int"))
+            return F.when(is_number, F.lit("double")).otherwise(F.lit("string"))
+
+        columns = F.transform(
+            "common",
+            lambda n, i: F.struct(
+                i.alias("position"),
+                n.alias("column_name"),
+                kind("source_numeric", "names1", n).alias("source1_dtype"),
+                kind("target_numeric", "names2", n).alias("source2_dtype"),
+            ),
+        )
+        return pairs.select("pair_id", F.inline(columns)).withColumn("is_match", F.col("source1_dtype") == F.col("source2_dtype"))
+
+    def row_differences(self) -> DataFrame:
+        """Both records of every key-aligned pair that differs, values in the order of ``nonkey_names``."""
+        sides = [F.struct(F.lit(label).alias("_datasource"), F.col(c).alias("values")) for label, c in ((LEFT_LABEL, "l"), (RIGHT_LABEL, "r"))]
+        changed = self.aligned_pairs().where("l <> r")
+        return changed.select("pair_id", "key_value", "pair_rank", "nonkey_names", F.inline(F.array(*sides)))
+
+    def value_count_deltas(self, presence: DataFrame | None = None) -> DataFrame:
+        """Per pair, common column and value: how many records of either file hold it."""
+        presence = presence if presence is not None else self.presence()
+        cells = presence.join(self.pairs.select("pair_id", "common"), "pair_id").select(
+            "pair_id", "left_count", "right_count", F.inline(F.arrays_zip(F.col("common").alias("column_name"), F.col("row").alias("value")))
+        )
+        counted = cells.groupBy("pair_id", "column_name", "value").agg(
+            F.sum("left_count").alias("datasource1"), F.sum("right_count").alias("datasource2")
+        )
+        return with_delta(counted).select("pair_id", *DELTA_COLUMNS)
+
+    def column_value_diffs(self, presence: DataFrame | None = None) -> DataFrame:
+        """Per pair and common column, the values whose frequencies differ most."""
+        order = Window.partitionBy("pair_id", "column_name").orderBy(F.abs("delta").desc(), "value")
+        ranked = self.value_count_deltas(presence).withColumn("__rank", F.row_number().over(order))
+        return ranked.where(F.col("__rank") <= TOP_VALUES).drop("__rank")
+
+    def findings(self, presence: DataFrame | None = None) -> DataFrame:
+        """Per pair: type mismatches, differing records, unmatched records, drifting columns, in this order."""
+
+        def entry(rows: DataFrame, group: int, place, category: str, item, details, count) -> DataFrame:
+            order = [F.lit(group).alias("__group"), place.cast("long").alias("__place")]
+            texts = [F.lit(category).alias("category"), item.alias("item"), details.alias("details")]
+            return rows.select("pair_id", *order, *texts, count.cast("long").alias("count"))
+
+        zero, one = F.lit(0), F.lit(1)
+        types = F.concat(F.lit("S1="), "source1_dtype", F.lit(" S2="), "source2_dtype")
+        differing = self.aligned_pairs().where("l <> r").groupBy("pair_id").agg(F.count("*").alias("n"))
+        comparable = self.summary(presence).where("common_columns > 0 AND unmatched_rows > 0")
+        scores = self.column_value_diffs(presence).groupBy("pair_id", "column_name").agg(F.sum(F.abs("delta")).alias("score"))
+        place = F.row_number().over(Window.partitionBy("pair_id").orderBy(F.desc("score"), "column_name"))
+        drifting = scores.withColumn("rank", place).where(F.col("rank") <= TOP_COLUMNS)
+        mismatched = self.dtype_compare().where("NOT is_match")
+        text = F.lit
+        found = (
+            entry(mismatched, 0, F.col("position"), "Dtype mismatch", F.col("column_name"), types, one)
+            .unionByName(entry(differing, 1, zero, "Row differences", text("PK-aligned differences"), text("Rows with any non-key column differing"), F.col("n")))
+            .unionByName(entry(comparable, 2, zero, "Unmatched rows", text("Present on one side only"), text("See unmatched_rows view"), F.col("unmatched_rows")))
+            .unionByName(entry(drifting, 3, F.col("rank"), "Column distribution diff", F.col("column_name"), text("Top Δ across values"), F.col("score")))
+        )
+        position = F.row_number().over(Window.partitionBy("pair_id").orderBy("__group", "__place")) - 1
+        return found.select("pair_id", position.cast("long").alias("position"), "category", "item", "details", "count")
+
+    def write_views(self, out: str, summary: DataFrame | None = None) -> DataFrame:
+        """Write every report view of all pairs under ``out``; returns the stored summary.
+
+        Parsed records and the presence of rows are stored first, so that files
+        are parsed once.
+        """
+        spark = self.files.sparkSession
+
+        def put(name: str, view: DataFrame) -> DataFrame:
+            view.write.parquet(f"{out}/{name}")
+            return spark.read.parquet(f"{out}/{name}")
+
+        presence = put("_work/row_presence", self.presence())
+        unmatched = put("unmatched_rows", self.unmatched(presence))
+        for k, label in enumerate((LEFT_LABEL, RIGHT_LABEL), 1):
+            put(f"only_in_datasource{k}", unmatched.where(F.col("_datasource") == label))
+        put("counts", self.record_counts())
+        for view in (self.column_map, self.column_compare, self.dtype_compare, self.row_differences, self.missing_keys, self.cell_mismatches):
+            put(view.__name__, view())
+        put("column_value_diffs", self.column_value_diffs(presence))
+        put("findings", self.findings(presence))
+        return put("summary", summary if summary is not None else self.summary(presence))
+
+
 def reconcile_extract_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse both files of every pair and reconcile them; one summary row per pair.
 
-    The per-pair views (counts, column map, unmatched rows, missing keys and
-    cell mismatches) are written to a fresh folder under the shared folder.
+    Every report view is written to a fresh folder under the shared folder.
     """
-    files, lines = read_extracts(spark, data_dir)
-    parsed = ParsedExtracts(files, lines)
     out = new_run_dir(spark, "reconcile_extract_pairs")
-    parsed.headers.write.parquet(f"{out}/_work/headers")
-    parsed.records.write.parquet(f"{out}/_work/records")
-    parsed.headers = spark.read.parquet(f"{out}/_work/headers")
-    parsed.records = spark.read.parquet(f"{out}/_work/records")
-    presence = parsed.presence()
-    presence.write.parquet(f"{out}/_work/row_presence")
-    presence = spark.read.parquet(f"{out}/_work/row_presence")
-    parsed.record_counts().write.parquet(f"{out}/counts")
-    parsed.column_map().write.parquet(f"{out}/column_map")
-    parsed.unmatched(presence).write.parquet(f"{out}/unmatched_rows")
-    parsed.missing_keys().write.parquet(f"{out}/missing_keys")
-    parsed.cell_mismatches().write.parquet(f"{out}/cell_mismatches")
-    parsed.summary(presence).write.parquet(f"{out}/summary")
-    return spark.read.parquet(f"{out}/summary")
+    return ParsedExtracts.stored(*read_extracts(spark, data_dir), f"{out}/_work").write_views(out)
+
+
+def extract_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The findings table of every extract pair."""
+    return ParsedExtracts.stored(*read_extracts(spark, data_dir), new_run_dir(spark, "extract_findings")).findings()
+
+
+def extract_value_count_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each value of each common column occurs in either file of every extract pair."""
+    return ParsedExtracts(*read_extracts(spark, data_dir)).value_count_deltas()
 
 
 def extract_unmatched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,14 +419,16 @@ def ingest_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def extract_arrival_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile each extract pair once both of its files have arrived (manifest as a stream)."""
-    from tablerecon.session import new_run_dir as run_dir
+def extract_arrival_reconcile(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Reconcile each extract pair once both of its files have arrived (manifest as a stream).
+
+    With the ``state_dir`` of an earlier call, only pairs completed since are reconciled.
+    """
     from tablerecon.sources.tables import table_path
     from tablerecon.streaming.arrivals import ArrivalReconciler
     from tablerecon.streaming.feed import stream_source
 
     files, lines = read_extracts(spark, data_dir)
-    reconciler = ArrivalReconciler(spark, lines, run_dir(spark, "extract_arrival_reconcile"))
+    reconciler = ArrivalReconciler(spark, lines, state_dir or new_run_dir(spark, "extract_arrival_reconcile"))
     reconciler.run(stream_source(spark, table_path(data_dir, "extract_files"), files.schema))
     return reconciler.reported()

@@ -9,8 +9,10 @@ comparison they start runs as Spark jobs.
 
 from __future__ import annotations
 
+import logging
 import threading
 import uuid
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,8 @@ from tablerecon.session import new_run_dir
 from tablerecon.sources.limited import first_rows
 from tablerecon.sources.tables import read_table, table_exists
 
+log = logging.getLogger(__name__)
+
 OUTCOME_SCHEMA = (
     "profile_id bigint, pair_id bigint, status string, error string, "
     "source1_rows bigint, source2_rows bigint, unmatched_rows bigint"
@@ -128,7 +132,7 @@ def run_table_profile(spark: SparkSession, data_dir: str, profile, keys: list[st
 def run_extract_profile(spark: SparkSession, data_dir: str, profile, keys: list[str], out: str) -> list[tuple]:
     files, lines = read_extracts(spark, data_dir)
     dataset_files = files.where(F.col("dataset") == profile["left_ref"])
-    parsed = ParsedExtracts(dataset_files, lines)
+    parsed = ParsedExtracts.stored(dataset_files, lines, f"{out}/_work")
     limit = profile["row_limit"]
     full_counts = parsed.record_counts()
     if limit:
@@ -139,8 +143,7 @@ def run_extract_profile(spark: SparkSession, data_dir: str, profile, keys: list[
     key_ok = parsed.pairs.select(
         "pair_id", F.forall(F.array(*[F.lit(k) for k in keys]), lambda k: F.array_contains("common", k)).alias("__ok")
     ) if keys else parsed.pairs.select("pair_id", F.lit(True).alias("__ok"))
-    summary.write.parquet(f"{out}/summary")
-    parsed.unmatched().write.parquet(f"{out}/unmatched_rows")
+    parsed.write_views(out, summary)
     rows = spark.read.parquet(f"{out}/summary").join(key_ok, "pair_id").orderBy("pair_id").collect()
     outcomes = []
     for r in rows:
@@ -209,20 +212,23 @@ def run_saved_profiles(spark: SparkSession, data_dir: str, state_dir: str | None
 
     Outcomes are written per profile under ``state_dir/outcomes``; a rerun
     with the same ``state_dir`` skips profiles already recorded, so a stopped
-    run resumes where it left off. Errors never stop other profiles.
+    run resumes where it left off. A profile whose jobs fail is recorded with
+    the error ``failed`` (the log has the cause), and the others go on.
     """
     state = state_dir or new_run_dir(spark, "run_saved_profiles")
     outcomes_dir = f"{state}/outcomes"
-    done: set[int] = set()
+    done: set[tuple] = set()
     try:
-        done = {r[0] for r in spark.read.parquet(outcomes_dir).select("profile_id").distinct().collect()}
+        done = {tuple(r) for r in spark.read.parquet(outcomes_dir).select("profile", "copy").distinct().collect()}
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
     catalog = SourceCatalog(spark, data_dir)
+    copies: Counter[int] = Counter()  # a profile saved twice runs twice
     for profile in read_profiles(spark, data_dir):
         pid = profile["profile_id"]
-        if pid in done:
+        copies[pid] += 1
+        if (pid, copies[pid]) in done:
             continue
         # A fresh folder per attempt: a profile stopped half-way leaves its
         # partial views behind and is simply run again.
@@ -233,5 +239,10 @@ def run_saved_profiles(spark: SparkSession, data_dir: str, state_dir: str | None
             )
         except ProfileTimeout:
             rows = [(pid, None, "error", "timeout", None, None, None)]
-        literal_frame(spark, rows, OUTCOME_SCHEMA).write.parquet(f"{outcomes_dir}/profile={pid}")
-    return spark.read.parquet(outcomes_dir).drop("profile").orderBy("profile_id", "pair_id")
+        except Exception:
+            log.exception("profile %s failed", pid)
+            rows = [(pid, None, "error", "failed", None, None, None)]
+        # One file, so an outcome is there whole or not at all; appending passes over what a stop left.
+        outcome = literal_frame(spark, rows, OUTCOME_SCHEMA).coalesce(1)
+        outcome.write.mode("append").parquet(f"{outcomes_dir}/profile={pid}/copy={copies[pid]}")
+    return spark.read.parquet(outcomes_dir).drop("profile", "copy").orderBy("profile_id", "pair_id")

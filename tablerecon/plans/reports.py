@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +54,8 @@ def monthly_reconcile(spark: SparkSession, data_dir: str, months: list[str] | No
     so all months come from one presence aggregate. Each run appends its
     months under ``posting_month=<m>/run=<stamp>``; a month's newest run is
     its result, so rerunning some ``months`` supersedes only those months
-    and nothing is deleted.
+    and nothing is deleted. A month that has lost all its rows gets a result
+    of zeros, which ends it.
     """
     comparison = ledger_comparison(spark, data_dir)
     presence = comparison.row_presence()
@@ -70,25 +71,23 @@ def monthly_reconcile(spark: SparkSession, data_dir: str, months: list[str] | No
     if months is not None:
         per_month = per_month.where(F.col("posting_month").isin(months))
     target = out_dir or new_run_dir(spark, "monthly_reconcile")
-    run = export_stamp() + "-" + uuid.uuid4().hex[:8]
-    (
-        per_month.withColumn("run", F.lit(run))
-        .repartition("posting_month")
-        .write.mode("append")
-        .partitionBy("posting_month", "run")
-        .parquet(target)
-    )
-    stored = spark.read.schema(
-        "source1_rows bigint, source2_rows bigint, only_in_ds1 bigint, only_in_ds2 bigint, posting_month string, run string"
-    ).parquet(target)
-    # Each month's newest run is its current result; older runs stay as history.
-    newest = Window.partitionBy("posting_month")
-    stored = stored.withColumn("__newest", F.max("run").over(newest)).where(F.col("run") == F.col("__newest"))
-    return stored.select(
-        F.coalesce(F.col("posting_month").cast("string"), F.lit("")).alias("posting_month"),
-        "source1_rows",
-        "source2_rows",
-        "only_in_ds1",
-        "only_in_ds2",
-    )
+    run = f"t{time.time_ns():020d}"
+
+    def append(results: DataFrame) -> None:
+        by_month = results.withColumn("run", F.lit(run)).repartition("posting_month")
+        by_month.write.mode("append").partitionBy("posting_month", "run").parquet(target)
 
+    def current() -> DataFrame:
+        """Each month's newest run; older runs stay as history."""
+        counts = "source1_rows bigint, source2_rows bigint, only_in_ds1 bigint, only_in_ds2 bigint"
+        stored = spark.read.schema(f"{counts}, posting_month string, run string").parquet(target)
+        stored = stored.withColumn("posting_month", F.coalesce("posting_month", F.lit("")))
+        newest = F.max("run").over(Window.partitionBy("posting_month"))
+        return stored.withColumn("__newest", newest).where(F.col("run") == F.col("__newest")).drop("__newest")
+
+    append(per_month)
+    gone = current().where(F.col("run") < run).where(F.col("source1_rows") + F.col("source2_rows") > 0)
+    if months is not None:
+        gone = gone.where(F.col("posting_month").isin(months))
+    append(gone.select("posting_month", *[F.lit(0).cast("long").alias(c) for c in per_month.columns[1:]]))
+    return current().where(F.col("source1_rows") + F.col("source2_rows") > 0).select(*per_month.columns)

@@ -1,7 +1,7 @@
 """Cheap looks at a ledger pair before (or instead of) the full comparison.
 
 These jobs trade exactness for cost where their purpose allows it: key-range
-digests, key-hash samples, sketches and profiles. Each states its accuracy.
+digests, samples, sketches and profiles. Each states its accuracy.
 """
 
 from __future__ import annotations
@@ -10,23 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tablerecon.operators import rows
 from tablerecon.operators.align import LEFT_LABEL, RIGHT_LABEL, SIDE, PreparedPair, prepare, tagged_union
 from tablerecon.operators.distribution import COLUMN_INDEX, DELTA_COLUMNS, column_name_of, top_deltas, unpivot, with_delta
-from tablerecon.plans.comparison import Comparison
 from tablerecon.plans.ledger import ledger_sides
 
 BLOCK_SIZE = 100_000
 QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 QUANTILE_ACCURACY = 10_000
-# Rows a key-hash sample aims for; below it the exact share is computed.
-SAMPLE_TARGET_ROWS = 2_000_000
 # Sampled value counts are within 0.001 N of the truth at this many
 # expected rows per unit of relative error (about five standard deviations).
 SKETCH_ROWS = 50_000_000
 CANDIDATES_PER_COLUMN = 200
 EXACT_DISTINCT_BELOW = 2_000
-HASH_BUCKETS = 1 << 20
 
 
 def _pair(spark: SparkSession, data_dir: str) -> PreparedPair:
@@ -74,23 +69,23 @@ def _side_rows(pair: PreparedPair) -> tuple[int, int]:
 
 
 def sampled_unmatched_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of each side's rows that are one-sided, estimated on a key-hash sample.
+    """Share of each side's rows that are one-sided, from row digests.
 
-    Rows are kept when the hash of their key text falls below the sampling
-    rate, so both sides keep the same keys and a changed row stays paired
-    with its counterpart. Small inputs use every row (the exact share).
+    Rows are counted by a 128-bit digest of their canonical text, so only
+    digests are shuffled. Small shares come out as well as large ones, which a
+    sample of keys can't promise.
     """
     pair = _pair(spark, data_dir)
-    n, m = _side_rows(pair)
-    rate = min(1.0, SAMPLE_TARGET_ROWS / max(n, m, 1))
-    if rate < 1.0:
-        cut = int(rate * HASH_BUCKETS)
-
-        def keep(df: DataFrame) -> DataFrame:
-            return df.where(F.pmod(F.xxhash64("txn_id"), F.lit(HASH_BUCKETS)) < cut)
-
-        pair = PreparedPair(**{**pair.__dict__, "left": keep(pair.left), "right": keep(pair.right)})
-    counts = rows.unmatched_count(rows.row_presence(pair))
+    common = pair.require_common()
+    digest = [F.xxhash64(*common).alias("__h1"), F.xxhash64(F.lit("second digest"), *common).alias("__h2")]
+    left, right = F.count_if(F.col(SIDE) == 1), F.count_if(F.col(SIDE) == 2)
+    copies = tagged_union(pair, common).groupBy(*digest).agg(left.alias("l"), right.alias("r"))
+    counts = copies.agg(
+        F.sum("l").alias("left_rows"),
+        F.sum("r").alias("right_rows"),
+        F.sum(F.when(F.col("r") == 0, F.col("l")).otherwise(0)).alias("only_in_ds1"),
+        F.sum(F.when(F.col("l") == 0, F.col("r")).otherwise(0)).alias("only_in_ds2"),
+    )
     share = counts.select(
         F.inline(
             F.array(
@@ -172,9 +167,6 @@ def approx_column_value_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
     common = pair.require_common()
     n, m = _side_rows(pair)
     rate = min(1.0, SKETCH_ROWS / max(n, m, 1))
-    comparison = Comparison(pair.raw_left, pair.raw_right)
-    if rate >= 1.0:
-        return comparison.column_value_diffs()
     both = tagged_union(pair, common)
     sampled = unpivot(both.sample(fraction=rate, seed=17), common, keep=[SIDE])
     scaled = sampled.groupBy(COLUMN_INDEX, "value").agg(

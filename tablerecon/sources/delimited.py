@@ -8,7 +8,7 @@ naming each file's delimiter. Parsing follows the usual CSV rules:
 * fields are split on the file's delimiter outside quotes; a quoted field
   loses its quotes and ``""`` inside becomes ``"``;
 * line 1 is the header: a blank name at position p becomes ``Unnamed: p``, a
-  repeated name gets ``.1``, ``.2``, ..., then names are normalized;
+  repeated name gets the first free of ``.1``, ``.2``, ..., then names are normalized;
 * the common null tokens (below) read as null, and a column whose non-null
   fields in that file all read as decimal numbers is numeric: its values take
   the canonical number text (``007`` gives ``7``, ``12.0`` gives ``12``);
@@ -56,8 +56,9 @@ NULL_TOKENS = (
 
 DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 INTEGER_NUMBER = r"^\s*[+-]?\d+\s*$"
-# A delimiter splits only where the rest of the record holds balanced quotes.
-OUTSIDE_QUOTES = '(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Marks the delimiters that split a record. Where the text itself has the first
+# character of the mark, ESCAPED stands for it until the record is split.
+SPLIT_MARK, ESCAPE, ESCAPED = "\x01s", "\x01", "\x01e"
 
 
 class BadDelimiterError(ValueError):
@@ -94,14 +95,20 @@ def assemble_records(lines: DataFrame) -> DataFrame:
 
 
 def split_fields(text: Column, delimiter: Column) -> Column:
-    """Split a record on its delimiter outside quotes and unquote each field."""
-    pattern = F.concat(F.lit("\\Q"), delimiter, F.lit("\\E" + OUTSIDE_QUOTES))
-    raw = F.split(text, pattern)
+    """Split a record on its delimiter outside quotes and unquote each field.
+
+    Cut at every quote, a record has its unquoted parts at even places; only
+    delimiters there split it. The time taken is linear in the record's length.
+    """
+    parts = F.split(F.replace(text, F.lit(ESCAPE), F.lit(ESCAPED)), '"')
+    marked = F.transform(parts, lambda p, i: F.when(i % 2 == 0, F.replace(p, delimiter, F.lit(SPLIT_MARK))).otherwise(p))
+    fields = F.split(F.array_join(marked, '"'), SPLIT_MARK)
+    plain = F.transform(fields, lambda f: F.replace(f, F.lit(ESCAPED), F.lit(ESCAPE)))
     return F.transform(
-        raw,
+        plain,
         lambda f: F.when(
-            f.rlike('(?s)^".*"$') & (F.length(f) >= 2),
-            F.regexp_replace(F.substring(f, 2, F.length(f) - 2), '""', '"'),
+            f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
+            F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
         ).otherwise(f),
     )
 

@@ -66,3 +66,20 @@ def test_export_round_trip(spark, scratch):
 def test_export_refuses_empty_view(spark, scratch):
     with pytest.raises(EmptyViewError):
         export_view(spark.createDataFrame([], "a string"), "unmatched_rows", scratch)
+
+
+def parsed(spark, lines):
+    files = spark.createDataFrame([(1, ",")], "file_id bigint, delimiter string")
+    numbered = [(1, i, line) for i, line in enumerate(lines, 1)]
+    headers, records = parse_files(files, spark.createDataFrame(numbered, "file_id bigint, line_no bigint, line string"))
+    return headers.first()["original"], [r["values"] for r in records.orderBy("record_no").collect()]
+
+
+def test_field_with_very_many_quotes(spark):
+    # Made-up text for the test, with the characters that mark splits inside it too.
+    _, values = parsed(spark, ["a,b,c", '1,"' + '"",' * 100_000 + '",x\x01s\x01e\x01'])
+    assert values == [["1", '",' * 100_000, "x\x01s\x01e\x01"]]
+
+
+def test_repeated_header_takes_a_new_name(spark):
+    assert parsed(spark, ["A,A,A.1,A,,"])[0] == ["A", "A.2", "A.1", "A.3", "Unnamed: 4", "Unnamed: 5"]
