@@ -107,12 +107,16 @@ def validate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_frame(spark, rows, VALIDATION_SCHEMA)
 
 
-def _limited(df: DataFrame, profile, keys: list[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Apply a profile's row limit; returns (rows to compare, full count or None)."""
+def _limited(df: DataFrame, profile, keys: list[str], path: str) -> tuple[DataFrame, DataFrame | None]:
+    """Apply a profile's row limit; returns (rows to compare, full count or None).
+
+    Cut rows are kept under ``path``, so the views don't look for them again.
+    """
     limit = profile["row_limit"]
     if not limit:
         return df, None
-    cut = first_rows(df, int(limit), keys)
+    first_rows(df, int(limit), keys).write.parquet(path)
+    cut = df.sparkSession.read.schema(df.schema).parquet(path)
     if profile["low_memory"]:
         return cut, df.agg(F.count(F.lit(1)).alias("rows"))
     return cut, None
@@ -121,8 +125,8 @@ def _limited(df: DataFrame, profile, keys: list[str]) -> tuple[DataFrame, DataFr
 def run_table_profile(spark: SparkSession, data_dir: str, profile, keys: list[str], out: str) -> list[tuple]:
     left = read_table(spark, data_dir, profile["left_ref"])
     right = read_table(spark, data_dir, profile["right_ref"])
-    left_cut, left_count = _limited(left, profile, keys)
-    right_cut, right_count = _limited(right, profile, keys)
+    left_cut, left_count = _limited(left, profile, keys, f"{out}/_work/left")
+    right_cut, right_count = _limited(right, profile, keys, f"{out}/_work/right")
     comparison = Comparison(left_cut, right_cut, keys, left_count=left_count, right_count=right_count)
     paths = comparison.write(out)
     s = spark.read.parquet(paths["summary"]).first()
