@@ -12,6 +12,7 @@ window and the (key, rank) grouping both reuse that partitioning.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -283,3 +284,30 @@ def duplicate_key_check(pair: PreparedPair, keys: list[str]) -> DataFrame:
     return duplicate_keys(pair.left, keys, LEFT_LABEL).unionByName(
         duplicate_keys(pair.right, keys, RIGHT_LABEL)
     )
+
+
+def repairs(pair: PreparedPair, keys: list[str]) -> DataFrame:
+    """The changes that turn the right side into the left one, over the common columns.
+
+    ``op`` is U for a pair that differs (with the left values), I for a left row
+    without partner, D for a right row without partner (with its own values).
+    """
+    values = F.struct(*pair.common)
+    sides = [
+        ranked.groupBy(*keys, PAIR_RANK).agg(
+            F.max(F.when(F.col(SIDE) == 1, values)).alias("__l"), F.max(F.when(F.col(SIDE) == 2, values)).alias("__r")
+        )
+        for ranked in ranked_rows(pair, keys)
+    ]
+    changed = reduce(DataFrame.unionByName, sides).where(~F.col("__l").eqNullSafe(F.col("__r")))
+    op = F.when(F.col("__r").isNull(), "I").when(F.col("__l").isNull(), "D").otherwise("U")
+    named = changed.select(op.alias("op"), PAIR_RANK, F.coalesce("__l", "__r").alias("__row"))
+    rest = [c for c in pair.common if c not in keys]
+    return named.select("op", *[F.col("__row")[k].alias(k) for k in keys], PAIR_RANK, *[F.col("__row")[c].alias(c) for c in rest])
+
+
+def repaired(pair: PreparedPair, keys: list[str], changes: DataFrame) -> DataFrame:
+    """The right side, over the common columns, after the changes that ``repairs`` found."""
+    ranked = reduce(DataFrame.unionByName, ranked_rows(pair, keys)).where(F.col(SIDE) == 2)
+    untouched = ranked.join(changes.select(*keys, PAIR_RANK), [*keys, PAIR_RANK], "left_anti")
+    return untouched.select(*pair.common).unionByName(changes.where("op <> 'D'").select(*pair.common))

@@ -8,13 +8,15 @@ addresses are equal.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablerecon.functions.canonical import canonical_column, canonical_select
 from tablerecon.functions.frames import literal_frame
-from tablerecon.operators.align import SIDE, tagged_union
+from tablerecon.operators.align import DATASOURCE, LEFT_LABEL, RIGHT_LABEL, SIDE, tagged_union
 from tablerecon.operators.distribution import COLUMN_INDEX, unpivot
 from tablerecon.plans.comparison import Comparison
 from tablerecon.plans.ledger import reconcile_tables
@@ -143,3 +145,59 @@ def greedy_pairs(candidates: DataFrame) -> DataFrame:
 def account_side_union(spark: SparkSession, data_dir: str) -> DataFrame:
     comparison = account_comparison(spark, data_dir)
     return tagged_union(comparison.pair, comparison.common).drop(SIDE)
+
+
+def broken_account_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts with postings on a side whose account master lacks them.
+
+    One aggregate over the account numbers of both ledgers and both masters, so
+    an account with very many postings is counted before the shuffle.
+    """
+    tables = {"postings1": "legacy_txn", "postings2": "migrated_txn", "master1": LEGACY, "master2": MIGRATED}
+    numbers = [
+        canonical_select(read_table(spark, data_dir, table).select("account_no")).select("account_no", F.lit(use).alias("use"))
+        for use, table in tables.items()
+    ]
+    uses = reduce(DataFrame.unionByName, numbers).groupBy("account_no").agg(*[F.count_if(F.col("use") == u).alias(u) for u in tables])
+
+    def side(label: str, own: str, other: str) -> F.Column:
+        return F.struct(
+            F.lit(label).alias(DATASOURCE),
+            F.col("account_no"),
+            F.col(f"postings{own}").alias("postings"),
+            (F.col(f"master{other}") > 0).alias("in_other_master"),
+            (F.col(f"master{own}") > 0).alias("known"),
+        )
+
+    sides = uses.select(F.inline(F.array(side(LEFT_LABEL, "1", "2"), side(RIGHT_LABEL, "2", "1"))))
+    return sides.where((F.col("postings") > 0) & ~F.col("known")).drop("known")
+
+
+def account_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balance of every account by its legacy postings and as reported, on each day that has either.
+
+    Postings and reports are first reduced to one row per account and day, so
+    the running balance of an account goes over days, however many postings it has.
+    """
+    money = "decimal(38,6)"
+    postings = canonical_select(read_table(spark, data_dir, "legacy_txn").select("account_no", "posting_date", "amount"))
+    postings = postings.select(
+        "account_no",
+        F.col("posting_date").cast("date").alias("balance_date"),
+        F.when(F.col("amount") != "", F.col("amount")).try_cast(money).alias("amount"),
+    )
+    reports = read_table(spark, data_dir, "migrated_balance")
+    reports = reports.select(
+        canonical_column("account_no", reports.schema["account_no"].dataType).alias("account_no"), "balance_date", F.struct("reported_at", "closing_balance").alias("report")
+    )
+    days = (
+        postings.unionByName(reports, allowMissingColumns=True)
+        .groupBy("account_no", "balance_date")
+        .agg(F.sum("amount").alias("amount"), F.max("report").alias("report"))
+    )
+    so_far = Window.partitionBy("account_no").orderBy("balance_date").rowsBetween(Window.unboundedPreceding, 0)
+    legacy = F.coalesce(F.sum("amount").over(so_far), F.lit(0)).cast(money)
+    reported = F.last("report.closing_balance", ignorenulls=True).over(so_far).cast(money)
+    balances = days.select("account_no", "balance_date", legacy.alias("legacy_balance"), reported.alias("migrated_balance"))
+    delta = F.col("legacy_balance") - F.coalesce("migrated_balance", F.lit(0).cast(money))
+    return balances.withColumn("delta", delta.cast(money))

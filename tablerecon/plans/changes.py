@@ -12,8 +12,10 @@ last applied change; without one, each call starts anew.
 from __future__ import annotations
 
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablerecon.operators import changes as ch
 from tablerecon.operators.rows import sort_columns
@@ -101,3 +103,25 @@ def streaming_unmatched_rows(spark: SparkSession, data_dir: str, state_dir: str
 
 def streaming_missing_keys(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     return _streaming_report(spark, data_dir, "missing_keys", state_dir)
+
+
+def difference_followup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per transaction: its one-sided rows before and after the change feed corrected the target.
+
+    Equal rows of the legacy ledger, the target as loaded and the corrected
+    target are counted together, so both comparisons cost one shuffle of the rows.
+    """
+    legacy, loaded = read_table(spark, data_dir, LEGACY), read_table(spark, data_dir, TARGET)
+    corrected = ch.apply_change_feed(loaded, read_table(spark, data_dir, FEED), KEY)
+    before, after = Comparison(legacy, loaded, KEY), Comparison(legacy, corrected, KEY)
+    tables = {"_legacy": before.pair.left, "_before": before.pair.right, "_after": after.pair.right}
+    rows = reduce(DataFrame.unionByName, [t.select(*before.common, F.lit(name).alias("_table")) for name, t in tables.items()])
+    copies = rows.groupBy(*before.common).agg(*[F.count_if(F.col("_table") == name).alias(name) for name in tables])
+
+    def one_sided(name: str) -> F.Column:
+        lacking = (F.col("_legacy") == 0) | (F.col(name) == 0)
+        return F.sum(F.when(lacking, F.col("_legacy") + F.col(name)).otherwise(0))
+
+    counts = copies.groupBy(KEY).agg(one_sided("_before").alias("rows_before"), one_sided("_after").alias("rows_after"))
+    outcome = F.when(F.col("rows_after") == 0, "resolved").when(F.col("rows_before") == 0, "new").otherwise("open")
+    return counts.where("rows_before + rows_after > 0").withColumn("outcome", outcome)

@@ -346,3 +346,25 @@ def unkeyed_row_pairing(spark: SparkSession, data_dir: str, min_score: int = 10)
     right = numbered.where(F.col("_datasource") == RIGHT_LABEL)
     candidates = candidate_pairs(left, right, comparison.common, min_score)
     return greedy_match(candidates).select("left_position", "right_position", "score", "differing_columns")
+
+
+class RepairError(RuntimeError):
+    """A repaired copy of the migrated ledger still differs from the legacy ledger."""
+
+
+def repair_migrated_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inserts, updates and deletes that make the migrated ledger equal to the legacy one.
+
+    The change set is stored and tried on a copy; the tables themselves stay as
+    they are. Raises RepairError unless the copy then has exactly the legacy rows.
+    """
+    comparison = ledger_comparison(spark, data_dir)
+    pair, keys = comparison.pair, comparison.keys
+    out = new_run_dir(spark, "repair_migrated_ledger")
+    keyed.repairs(pair, keys).write.parquet(f"{out}/changes")
+    changes = spark.read.parquet(f"{out}/changes")
+    keyed.repaired(pair, keys, changes).write.parquet(f"{out}/ledger")
+    check = Comparison(pair.left.select(*pair.common), spark.read.parquet(f"{out}/ledger"), None).row_presence()
+    if not check.where(F.col(rows.LEFT_COUNT) != F.col(rows.RIGHT_COUNT)).isEmpty():
+        raise RepairError(f"the repaired copy in {out}/ledger differs from the legacy ledger")
+    return changes

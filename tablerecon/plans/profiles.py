@@ -14,7 +14,7 @@ import threading
 import uuid
 from collections import Counter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablerecon.functions.frames import literal_frame
@@ -250,3 +250,45 @@ def run_saved_profiles(spark: SparkSession, data_dir: str, state_dir: str | None
         outcome = literal_frame(spark, rows, OUTCOME_SCHEMA).coalesce(1)
         outcome.write.mode("append").parquet(f"{outcomes_dir}/profile={pid}/copy={copies[pid]}")
     return spark.read.parquet(outcomes_dir).drop("profile", "copy").orderBy("profile_id", "pair_id")
+
+
+def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of every saved profile beside the profile's last good run before it.
+
+    Runs are numbered, and good ones carried forward, within a day; a small table
+    with one row per profile and day adds what came before that day. So no task
+    gets the whole history of a profile that runs all the time.
+    """
+    names = read_table(spark, data_dir, "recon_profiles").select("profile_id", "profile_name")
+    runs = read_table(spark, data_dir, "recon_runs").dropDuplicates(["run_id"]).join(names, "profile_id")
+    good = F.when(F.col("status") == "ok", F.col("unmatched_rows"))
+    runs = runs.withColumns({"_day": F.to_date("started_at"), "_good": good})
+    day = Window.partitionBy("profile_id", "_day").orderBy("started_at", "run_id")
+    earlier = (Window.unboundedPreceding, -1)
+    numbered = runs.withColumns({"_no": F.row_number().over(day), "_before": F.last("_good", True).over(day.rowsBetween(*earlier))})
+
+    last_good = F.max(F.when(F.col("_good").isNotNull(), F.struct("started_at", "run_id", "_good")))
+    days = runs.groupBy("profile_id", "_day").agg(F.count("*").alias("_runs"), last_good.alias("_last"))
+    past = Window.partitionBy("profile_id").orderBy("_day").rowsBetween(*earlier)
+    days = days.select(
+        "profile_id", "_day", F.coalesce(F.sum("_runs").over(past), F.lit(0)).alias("_offset"), F.last("_last._good", True).over(past).alias("_past")
+    )
+    previous = F.col("previous_unmatched_rows")
+    return (
+        numbered.join(days, ["profile_id", "_day"])
+        .withColumn("previous_unmatched_rows", F.coalesce("_before", "_past"))
+        .withColumn("delta", F.col("unmatched_rows") - previous)
+        .select(
+            "run_id",
+            "profile_id",
+            "profile_name",
+            (F.col("_offset") + F.col("_no")).alias("run_no"),
+            "started_at",
+            "status",
+            "error",
+            "unmatched_rows",
+            "previous_unmatched_rows",
+            "delta",
+            (previous.isNotNull() & ((F.col("status") != "ok") | F.coalesce(F.col("delta") > 0, F.lit(False)))).alias("regressed"),
+        )
+    )
