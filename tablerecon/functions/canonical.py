@@ -60,9 +60,42 @@ def _power_of_two(exponent: Column) -> Column:
     ).cast("decimal(38,0)")
 
 
-def _power_of_ten(exponent: Column) -> Column:
-    """10^exponent (0 <= exponent <= 37) as an exact decimal(38,0)."""
-    return F.concat(F.lit("1"), F.repeat(F.lit("0"), exponent)).cast("decimal(38,0)")
+def _power_of_five(exponent: Column) -> Column:
+    """5^exponent (0 <= exponent <= 44) as an exact decimal(38,0); doubles hold it up to 5^22."""
+    first = F.least(exponent, F.lit(22))
+    part = lambda e: F.pow(F.lit(5.0), e).cast("decimal(38,0)")
+    return part(first) * part(exponent - first)
+
+
+def _fraction_text(x: Column) -> Column:
+    """Non-whole doubles at 15 significant digits, rounded from their exact binary value.
+
+    Java rounds the shortest text that reads back as the double. That differs
+    from the exact value only if this text has 16 digits and ends in 5: the
+    double itself may lie below that half. Both are then compared as whole
+    numbers, and a double that rounds down is replaced by the next smaller one.
+    Below 1e-15 those numbers get too long, and Java's rounding stands.
+    """
+    magnitude = F.abs(x)
+    shortest = magnitude.cast("string")
+    mantissa = F.substring_index(shortest, "E", 1)
+    digits = F.ltrim(F.replace(mantissa, F.lit("."), F.lit("")), F.lit("0"))
+    plain = F.instr(shortest, "E") == 0
+    exponent = F.when(plain, 0).otherwise(F.substring_index(shortest, "E", -1).try_cast("int"))
+    places = F.length(mantissa) - F.instr(mantissa, ".") - exponent
+    # x = m / 2^k and its text = n / 10^places; both times 10^places * 2^(k - places).
+    k = F.lit(53) - F.floor(F.log2(magnitude)).cast("int")
+    exact = (magnitude * F.pow(F.lit(2.0), k)).cast("long").cast("decimal(38,0)") * _power_of_five(places)
+    half = digits.cast("decimal(38,0)") * _power_of_two(k - places)
+    even = F.substring(digits, 15, 1).isin("0", "2", "4", "6", "8")
+    in_doubt = (F.length(digits) == 16) & digits.endswith("5") & (magnitude >= F.lit(1e-15))
+    down = F.when(in_doubt, (exact < half) | ((exact == half) & even)).otherwise(False)
+    rounded = F.format_string("%.15g", F.when(down, x * F.lit(1 - 2.0**-53)).otherwise(x))
+    return (
+        F.when(plain & (F.length(digits) <= 15), x.cast("string"))
+        .when(magnitude >= F.lit(999999999999999.5), rounded.cast("decimal(38,0)").cast("string"))
+        .otherwise(F.regexp_replace(rounded, _TRAILING_ZEROS, "$1"))
+    )
 
 
 def _double_text(x: Column) -> Column:
@@ -72,12 +105,6 @@ def _double_text(x: Column) -> Column:
     shift = F.floor(F.log2(magnitude)).cast("int") - F.lit(60)
     mantissa = (x / F.pow(F.lit(2.0), shift)).cast("long").cast("decimal(38,0)")
     big_whole = (mantissa * _power_of_two(shift)).cast("decimal(38,0)").cast("string")
-    general = F.regexp_replace(F.format_string("%.15g", x), _TRAILING_ZEROS, "$1")
-    return _double_cases(x, general, big_whole)
-
-
-def _double_cases(x: Column, fractional: Column, big_whole: Column) -> Column:
-    magnitude = F.abs(x)
     return (
         F.when(x.isNull() | F.isnan(x), F.lit(""))
         .when(x == F.lit(float("inf")), F.lit("inf"))
@@ -85,7 +112,7 @@ def _double_cases(x: Column, fractional: Column, big_whole: Column) -> Column:
         .when((F.rint(x) == x) & (magnitude < _LONG_LIMIT), x.cast("long").cast("string"))
         .when((F.rint(x) == x) & (magnitude < _DECIMAL_LIMIT), big_whole)
         .when(F.rint(x) == x, F.format_string("%.0f", x))
-        .otherwise(fractional)
+        .otherwise(_fraction_text(x))
     )
 
 
@@ -144,114 +171,14 @@ def canonical_column(col: Column | str, dtype: T.DataType) -> Column:
     return F.coalesce(x.cast("string"), F.lit(""))
 
 
-def _exact_double_stages(df: DataFrame, cols: list[str]) -> tuple[DataFrame, dict[str, Column]]:
-    """Exact 15-significant-digit text for double columns, in staged projections.
-
-    For 1e-4 <= |x| < 1e15 the exact binary value m / 2^k (m an integer
-    below 2^55) is scaled by 10^(14 - e), e the decimal exponent, and rounded
-    half-to-even with decimal integer arithmetic, as correctly rounded
-    formatting does. Each stage is its own projection so that Catalyst keeps
-    shared intermediate values instead of repeating them. Returns the staged
-    frame and the final text expression per column.
-    """
-    def stage(frame: DataFrame, new: dict[str, Column]) -> DataFrame:
-        return frame.select(*[F.col(c) for c in frame.columns], *[v.alias(k) for k, v in new.items()])
-
-    def mag(c: str) -> Column:
-        return F.abs(F.col(c).cast("double"))
-
-    s1 = {}
-    for c in cols:
-        m = mag(c)
-        guess = F.floor(F.log10(m)).cast("int")
-        exponent = (
-            F.when(m < F.pow(F.lit(10.0), guess), guess - 1)
-            .when(m >= F.pow(F.lit(10.0), guess + 1), guess + 1)
-            .otherwise(guess)
-        )
-        shift = F.lit(53) - F.floor(F.log2(m)).cast("int")
-        # Java's round-tripping text is already the answer when it is plain
-        # and has at most 15 significant digits; only longer forms of
-        # finite, non-whole values in the plain range take the exact path.
-        # Others get NULL here, so no intermediate can overflow.
-        usable = (m >= F.lit(1e-4)) & (m < F.lit(1e15)) & (F.rint(m) != m)
-        java = m.cast("string")
-        significant = F.length(F.regexp_replace(java, r"^[0.]+|\.", ""))
-        short = (F.instr(java, "E") == 0) & (significant <= 15)
-        s1[f"{c}__j"] = F.when(usable & short, F.col(c).cast("double").cast("string"))
-        s1[f"{c}__e"] = F.when(usable & ~short, exponent)
-        s1[f"{c}__k"] = F.when(usable & ~short, shift)
-    st = stage(df, s1)
-    s2 = {}
-    for c in cols:
-        mantissa = (mag(c) * F.pow(F.lit(2.0), F.col(f"{c}__k"))).cast("long").cast("decimal(38,0)")
-        s2[f"{c}__n"] = (mantissa * _power_of_ten(F.lit(14) - F.col(f"{c}__e"))).cast("decimal(38,0)")
-        s2[f"{c}__d"] = _power_of_two(F.col(f"{c}__k"))
-    st = stage(st, s2)
-    s3 = {f"{c}__q": F.call_function("div", F.col(f"{c}__n"), F.col(f"{c}__d")) for c in cols}
-    st = stage(st, s3)
-    s4 = {
-        f"{c}__r": ((F.col(f"{c}__n") - F.col(f"{c}__q").cast("decimal(38,0)") * F.col(f"{c}__d")) * F.lit(2)).cast(
-            "decimal(38,0)"
-        )
-        for c in cols
-    }
-    st = stage(st, s4)
-    s5 = {}
-    for c in cols:
-        q, r, d = F.col(f"{c}__q"), F.col(f"{c}__r"), F.col(f"{c}__d")
-        up = (r > d) | ((r == d) & (q % 2 == 1))
-        s5[f"{c}__v"] = q + F.when(up, F.lit(1)).otherwise(F.lit(0))
-    st = stage(st, s5)
-    s6 = {}
-    for c in cols:
-        v, e = F.col(f"{c}__v"), F.col(f"{c}__e")
-        carried = v >= F.lit(10**15)
-        s6[f"{c}__p"] = F.when(carried, F.lit(13) - e).otherwise(F.lit(14) - e)
-        s6[f"{c}__s"] = F.when(carried, F.call_function("div", v, F.lit(10))).otherwise(v).cast("string")
-    st = stage(st, s6)
-    s7 = {
-        f"{c}__g": F.lpad(F.col(f"{c}__s"), F.greatest(F.length(F.col(f"{c}__s")), F.col(f"{c}__p") + 1), "0")
-        for c in cols
-    }
-    st = stage(st, s7)
-    texts = {}
-    for c in cols:
-        x = F.col(c).cast("double")
-        digits, places = F.col(f"{c}__g"), F.col(f"{c}__p")
-        split_at = F.length(digits) - places
-        text = F.when(places == 0, digits).otherwise(
-            F.concat(F.substring(digits, F.lit(1), split_at), F.lit("."), F.substring(digits, split_at + 1, 40))
-        )
-        trimmed = F.regexp_replace(text, _TRAILING_ZEROS, "$1")
-        exact = F.when(x < 0, F.concat(F.lit("-"), trimmed)).otherwise(trimmed)
-        in_range = (F.abs(x) >= F.lit(1e-4)) & (F.abs(x) < F.lit(1e15)) & (places >= 0)
-        general = F.regexp_replace(F.format_string("%.15g", x), _TRAILING_ZEROS, "$1")
-        fractional = F.coalesce(F.col(f"{c}__j"), F.when(in_range, exact).otherwise(general))
-        shift = F.floor(F.log2(F.abs(x))).cast("int") - F.lit(60)
-        big_whole = (
-            (x / F.pow(F.lit(2.0), shift)).cast("long").cast("decimal(38,0)") * _power_of_two(shift)
-        ).cast("decimal(38,0)").cast("string")
-        texts[c] = _double_cases(x, fractional, big_whole)
-    return st, texts
-
-
 def canonical_select(df: DataFrame, names: list[str] | None = None) -> DataFrame:
-    """Render every column of ``df`` as canonical text (a few projections).
+    """Render every column of ``df`` as canonical text.
 
     Columns are addressed by position, so raw names holding dots or repeated
     names are safe; ``names`` (default: the current names) become the output
-    names. Floating-point columns are rendered exactly (see
-    :func:`_exact_double_stages`).
+    names.
     """
     fields = df.schema.fields
     out_names = names if names is not None else [f.name for f in fields]
     positional = df.toDF(*[f"__c{i}" for i in range(len(fields))])
-    floating = [f"__c{i}" for i, f in enumerate(fields) if isinstance(f.dataType, (T.FloatType, T.DoubleType))]
-    staged, texts = _exact_double_stages(positional, floating) if floating else (positional, {})
-    return staged.select(
-        *[
-            (texts[f"__c{i}"] if f"__c{i}" in texts else canonical_column(f"__c{i}", field.dataType)).alias(out_names[i])
-            for i, field in enumerate(fields)
-        ]
-    )
+    return positional.select(*[canonical_column(f"__c{i}", f.dataType).alias(out_names[i]) for i, f in enumerate(fields)])

@@ -131,3 +131,16 @@ def test_one_projection(spark):
     df = spark.range(3).select(F.col("id"), (F.col("id") * 1.5).alias("x"))
     plan = canonical_select(df)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_doubles_round_from_their_exact_value(spark):
+    texts = {
+        -71326.51880734065: "-71326.5188073406",  # just below the half
+        5.700092953578995e-10: f"{5.700092953578995e-10:.15g}",
+        2.811092393594915e-07: "2.81109239359491e-07",
+        0.5: "0.5",
+        9.999999999999995: f"{9.999999999999995:.15g}",
+        1234567890123456.5: "1234567890123460",
+    }
+    found = canonical_select(spark.createDataFrame([(x,) for x in texts], "x double")).collect()
+    assert [r.x for r in found] == list(texts.values())
