@@ -28,6 +28,7 @@ from tablerecon.operators.align import (
     PreparedPair,
     tagged_union,
 )
+from tablerecon.session import ensure_checkpoint_dir
 
 PAIR_RANK = "pair_rank"
 DIFFERS = "__differs"
@@ -92,12 +93,16 @@ def _rank_hot(rows: DataFrame, keys: list[str], nonkey: list[str]) -> DataFrame:
     """Rank rows of hot keys without putting a key into one task.
 
     Rows are range-partitioned by (key, side, values), so one key spans many
-    partitions. Each row is ranked within its (partition, key, side); the
+    partitions; equal rows are interchangeable, and a random last column
+    spreads them too. The partitioned rows are stored, since ranks depend on
+    them twice. Each row is ranked within its (partition, key, side); the
     rows of the same key and side in earlier partitions (a small table: one
     row per partition and hot key) give the offset.
     """
     order_cols = [*keys, SIDE, *nonkey]
-    spread = rows.repartitionByRange(*order_cols).withColumn("__pid", F.spark_partition_id())
+    ensure_checkpoint_dir(rows.sparkSession)
+    spread = rows.withColumn("__tie", F.rand(29)).repartitionByRange(*order_cols, "__tie").drop("__tie")
+    spread = spread.withColumn("__pid", F.spark_partition_id()).checkpoint()
     local = Window.partitionBy("__pid", *keys, SIDE).orderBy(*[F.col(c) for c in nonkey] or [F.lit(0)])
     ranked = spread.withColumn("__local", F.row_number().over(local))
     counts = ranked.groupBy("__pid", *keys, SIDE).agg(F.count(F.lit(1)).alias("__n"))
