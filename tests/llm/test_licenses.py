@@ -1,5 +1,10 @@
 """Licences of files in a small tree, each worked out by hand."""
 
+import re
+from pathlib import Path
+from textwrap import fill, indent
+
+from tablerecon.llm import licenses
 from tablerecon.llm.licenses import NOTICES, file_licenses
 
 PROSE = "The quick fox jumps.\nIt reads a book | and sleeps."
@@ -30,3 +35,51 @@ def test_root_grant_repeated_rows_and_empty_table(spark):
     got = file_licenses(spark.createDataFrame(rows, kind)).collect()
     assert [(r["license"], r["found_in"]) for r in got if r["doc_id"] == 2] == [("MIT", "")] * 3 and len(got) == 5
     assert file_licenses(spark.createDataFrame([], kind)).count() == 0
+
+
+GNU_HEADER = (
+    "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by "
+    "the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+)
+APACHE_HEADER = 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'
+MPL_HEADER = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."
+HEADERS = [
+    ("GPL-2.0", GNU_HEADER.format("program", "", "2")),
+    ("GPL-3.0", GNU_HEADER.format("program", "", "3")),
+    ("LGPL-2.1", GNU_HEADER.format("library", "Lesser ", "2.1")),
+    ("LGPL-3.0", GNU_HEADER.format("library", "Lesser ", "3")),
+    ("AGPL-3.0", GNU_HEADER.format("program", "Affero ", "3")),
+    ("Apache-2.0", APACHE_HEADER),
+    ("MPL-2.0", MPL_HEADER),
+    ("LGPL-2.1", "Licensed under the GNU Lesser General Public License v2.1."),
+    ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3.0."),
+    ("GPL-2.0", "Licensed under the GPLv2."),
+]
+
+
+def found(spark, files):
+    rows = [(k, path, text) for k, (path, text) in enumerate(files)]
+    got = file_licenses(spark.createDataFrame(rows, "doc_id long, path string, text string").repartition(3)).collect()
+    return [r["license"] for r in sorted(got)]
+
+
+def test_wrapped_headers(spark):
+    """In every comment style, below a copyright line and above code."""
+    files, want = [], []
+    for license_, header in HEADERS:
+        for before, mark, after in (("/*\n", " * ", "\n */"), ("#!/bin/sh\n", "# ", ""), ("", "// ", ""), ("", "", "")):
+            lines = indent("Copyright (C) 2020 A. Name\n\n" + fill(header, 66), mark, lambda line: True)
+            files.append((f"f{len(files)}/code", f"{before}{lines}{after}\n\nint main;\n"))
+            want.append(license_)
+    assert found(spark, files) == want
+
+
+def test_full_texts(spark):
+    """As licence files with other line lengths, and as the comment that a file begins with."""
+    texts = {p.stem: p.read_text() for p in (Path(licenses.__file__).parent / "license_texts").glob("*.txt")}
+    files, want = [], []
+    for license_, text in texts.items():
+        wrapped = "\n\n".join(fill(p, 100) for p in re.split(r"\n\s*\n", f"Copyright 2020 A. Name\n\n{text}"))
+        files += [(f"{license_}/LICENSE", wrapped), (f"{license_}/in/code.c", "int main;"), (f"{license_}-code/a.py", indent(text, "# ", lambda line: True) + "\nimport os\n")]
+        want += [license_] * 3
+    assert len(texts) > 20 and found(spark, files) == want
