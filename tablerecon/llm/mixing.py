@@ -68,9 +68,13 @@ def mix(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
+    hash_col: str | None = None,
 ) -> DataFrame:
-    """For every row: ``id_col``, size, source_size, target and copies (how often the mix takes it)."""
-    code = F.shiftrightunsigned(F.xxhash64(F.col(id_col)), 64 - BITS * LEVELS)
+    """For every row: ``id_col``, size, source_size, target and copies (how often the mix takes it).
+
+    The hash is that of ``hash_col``, or else of ``id_col``.
+    """
+    code = F.shiftrightunsigned(F.xxhash64(F.col(hash_col or id_col)), 64 - BITS * LEVELS)
     sizes = stored(
         docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(text_col).alias("size"), code.alias("code")),
         "mixing-sizes",

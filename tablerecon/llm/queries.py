@@ -54,8 +54,7 @@ def remove_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which one of its exact copies stays."""
     docs = _table(spark, data_dir, "documents")
-    digests = docs.select("doc_id", F.sha2(copies.folded("text"), 256).alias("text_sha256"))
-    return copies.copy_groups(docs).join(digests, "doc_id")
+    return copies.copy_groups(docs.withColumn("text_sha256", F.sha2(copies.folded("text"), 256)), carry=["text_sha256"])
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:

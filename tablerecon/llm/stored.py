@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablerecon.session import new_run_dir
 
@@ -16,3 +17,8 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(docs: DataFrame, job: str) -> DataFrame:
+    """``docs`` as (row, doc): a key that no other row has, even an equal one, and the row itself."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), job)

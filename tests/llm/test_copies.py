@@ -1,6 +1,8 @@
 """Exact duplicates against grouping in plain Python."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+
+from pyspark.sql import functions as F
 
 from tablerecon.llm.copies import copy_groups
 
@@ -19,3 +21,21 @@ def test_groups(spark):
 
 def test_empty_table(spark):
     assert copy_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_repeated_rows_and_null_ids(spark):
+    rows = [(1, "same")] * 3 + [(None, "same"), (None, "alone"), (None, "two"), (None, "TWO"), (4, "four"), (4, "other")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("also", F.upper("text")).repartition(3)
+    got = Counter(tuple(r) for r in copy_groups(docs, carry=["also"]).collect())
+    assert got == Counter(
+        {
+            (1, 1, 4, True, "SAME"): 1,
+            (1, 1, 4, False, "SAME"): 2,
+            (None, 1, 4, False, "SAME"): 1,
+            (None, None, 1, True, "ALONE"): 1,
+            (None, None, 2, True, "TWO"): 1,
+            (None, None, 2, False, "TWO"): 1,
+            (4, 4, 1, True, "FOUR"): 1,
+            (4, 4, 1, True, "OTHER"): 1,
+        }
+    )
