@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablerecon.llm import copies, language, mixing, near, nearest, packing, secrets, substrings, warc
+from tablerecon.llm import copies, infill, language, mixing, near, nearest, packing, secrets, substrings, warc
 from tablerecon.session import new_run_dir
 
 
@@ -79,3 +79,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For one vector in fifty, the five others with the highest inner products."""
     vectors = _table(spark, data_dir, "embeddings")
     return nearest.top_products(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def infill_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill-in-the-middle samples of all documents, with digests of each sample and of the text rebuilt from it."""
+    samples = infill.infill(_table(spark, data_dir, "documents"))
+    digest = lambda text: F.sha2(text, 256)
+    return samples.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        digest(F.col("output")).alias("output_sha256"), digest(infill.restored("output", "form")).alias("restored_sha256"),
+    )
