@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablerecon.llm import copies, infill, language, mixing, near, nearest, packing, secrets, substrings, warc
+from tablerecon.llm import copies, infill, language, mixing, near, nearest, packing, secrets, simhash, substrings, warc
 from tablerecon.session import new_run_dir
 
 
@@ -89,3 +89,8 @@ def infill_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n", "form", "prefix_chars", "middle_chars",
         digest(F.col("output")).alias("output_sha256"), digest(infill.restored("output", "form")).alias("restored_sha256"),
     )
+
+
+def group_by_simhash(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints over runs of three words differ in at most three bits."""
+    return simhash.simhash_groups(_table(spark, data_dir, "documents"), words=3)
