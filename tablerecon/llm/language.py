@@ -112,6 +112,11 @@ def _follow_leader(rows: list, idf: np.ndarray, classes: int, epochs: int = 3, r
     return weights(z, n)
 
 
+def highest_key(texts: int, sample: int) -> int:
+    """The 64-bit hash up to which about ``sample`` of ``texts`` texts lie."""
+    return min((1 << 64) * sample // max(1, texts), (1 << 64) - 1) - (1 << 63)
+
+
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sample: int = SAMPLE) -> Model:
     """Learn from the rows that have a text and a language."""
     known = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
@@ -120,9 +125,9 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sampl
     texts = frequency.pop(-1, 0)
     idf = np.full(FEATURES, np.log(1 + texts) + 1)
     idf[[*frequency]] = np.log((1 + texts) / (1 + np.array([*frequency.values()]))) + 1
-    share = min(1.0, sample / max(1, texts))
-    keyed = known.withColumn("key", F.xxhash64("text"))
-    chosen = keyed.where(F.pmod("key", F.lit(1_000_003)) < int(share * 1_000_003))
+    # Copies of a text are one, so that the sample stays small even if one text makes up most rows.
+    keyed = known.withColumn("key", F.xxhash64("text")).where(F.col("key") <= F.lit(highest_key(texts, sample)))
+    chosen = keyed.groupBy("key", "lang").agg(F.min("text").alias("text")).select("text", "lang", "key")
     rows = chosen.mapInArrow(_sparse, "lang string, features array<int>, counts array<int>, key long").toArrow()
     if not len(rows):
         return Model([], idf, np.zeros((FEATURES, 0), np.float32), 1.0)

@@ -2,7 +2,7 @@
 
 import random
 
-from tablerecon.llm.language import predict, train
+from tablerecon.llm.language import highest_key, predict, train
 
 PARTS = {"aa": ["the", "ing", "and", "er", "ou"], "bb": ["ß", "der", "sch", "ein", "ung"], "cc": ["que", "ción", "los", "ar"]}
 
@@ -29,3 +29,15 @@ def test_without_letters_or_labels(spark):
     assert [got[k] for k in (1, 2, 3, 4)] == ["und", "und", "und", "aa"] and got[5] != "und"
     empty = train(spark.createDataFrame([], "text string, lang string"))
     assert {r["lang_pred"] for r in predict(odd, empty, ["doc_id"]).collect()} == {"und"}
+
+
+def test_sample_is_bounded_at_any_size_and_with_copies(spark):
+    for texts in (10, 4_000, 256_000, 50_000_000_000):
+        share = (highest_key(texts, 4000) + (1 << 63)) / (1 << 64)
+        assert abs(share - min(1, 4000 / texts)) < 1e-9
+    kind = "doc_id long, text string, lang string, x string"
+    copies = [(k, "the ing and", "aa", "") for k in range(3000)]  # most rows are one text
+    model = train(spark.createDataFrame(rows(1, 200) + copies, kind), sample=2000)
+    other = rows(2, 100)
+    got = {r["doc_id"]: r["lang_pred"] for r in predict(spark.createDataFrame(other, kind), model, ["doc_id"]).collect()}
+    assert sum(got[k] == lang for k, _, lang, _ in other) >= 97
