@@ -129,7 +129,9 @@ def fingerprint_groups(fps: DataFrame, group: int = GROUP) -> DataFrame:
     """(fp, label) for each of the distinct fingerprints ``fps`` (fp) that links with another; groups share a label."""
     low, high = F.col("fp").bitwiseAND(F.lit(_HALF)), F.call_function("shiftrightunsigned", "fp", F.lit(32))
     home, near = anchors(F.col("word"))
-    halves = fps.select("fp", F.posexplode(F.array(low, high)).alias("half", "word")).select("fp", "half", home.alias("home"), near.alias("near"))
+    # Each fingerprint becomes up to 34 rows, so even a short list of them is spread over all tasks.
+    spread = fps.repartition(int(fps.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fp")
+    halves = spread.select("fp", F.posexplode(F.array(low, high)).alias("half", "word")).select("fp", "half", home.alias("home"), near.alias("near"))
     homes = halves.select("half", F.col("home").alias("anchor")).distinct()
     posted = halves.select("fp", "half", "home", F.explode("near").alias("anchor")).withColumn("home", F.col("home") == F.col("anchor"))
     met = posted.join(homes, ["half", "anchor"], "left_semi").select("fp", "home", (F.col("half") * (_HALF + 1) + F.col("anchor")).alias("anchor"))
