@@ -15,7 +15,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablerecon.llm.stored import numbered
+from tablerecon.llm.stored import numbered, stored
 
 #: Characters of a text that the second look hashes.
 PREFIX = 64
@@ -33,7 +33,8 @@ def shared_texts(rows: DataFrame) -> DataFrame:
     for keys in (["bytes"], ["bytes", "head"]):
         shared = looks.groupBy(keys).agg(F.count("*").alias("n")).where("n > 1").drop("n")
         looks = looks.join(shared, keys)
-    digests = texts.join(looks.select("row"), "row", "left_semi").select("row", "id", F.sha2(folded("text"), 256).alias("digest"))
+    digests = texts.join(looks.select("row"), "row", "left_semi").select("row", "id", F.unhex(F.sha2(folded("text"), 256)).alias("digest"))
+    digests = stored(digests, "copies-digests")  # used twice; the texts travel once
     groups = digests.groupBy("digest").agg(F.max(F.struct("id", "row")).alias("keep"), F.count("*").alias("n")).where("n > 1")
     return digests.join(groups, "digest").select("row", "keep", "n")
 

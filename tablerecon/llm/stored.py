@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablerecon.session import new_run_dir
@@ -19,6 +19,25 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _as_in_files(df: DataFrame) -> bool:
+    """Whether each row of ``df`` is one row of a file, so that its place there tells it apart."""
+    plan = df._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.children().head()
+    return plan.children().isEmpty() and bool(df.inputFiles())
+
+
 def numbered(docs: DataFrame, job: str) -> DataFrame:
-    """``docs`` as (row, doc): a key that no other row has, even an equal one, and the row itself."""
-    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), job)
+    """``docs`` as (row, doc): a key that no other row has, even an equal one, and the row itself.
+
+    The key is made from the row's file and its place there. Only rows that
+    don't come from files as they are get written first. The numbers of the files
+    are broadcast: one short row for each file, of which the driver has a list anyway.
+    """
+    if not _as_in_files(docs):
+        docs = stored(docs, job)
+    columns = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    files = placed.select("_file").distinct().select("_file", F.row_number().over(Window.orderBy("_file")).cast("long").alias("_number"))
+    row = F.call_function("shiftleft", "_number", F.lit(36)) + F.col("_place")
+    return placed.join(F.broadcast(stored(files, f"{job}-files")), "_file").select(row.alias("row"), columns.alias("doc"))

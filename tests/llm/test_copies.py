@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from tablerecon.llm.copies import copy_groups
+from tablerecon.llm.stored import numbered
 
 
 def test_groups(spark):
@@ -39,3 +40,13 @@ def test_repeated_rows_and_null_ids(spark):
             (4, 4, 1, True, "OTHER"): 1,
         }
     )
+
+
+def test_row_keys_come_from_files(spark, scratch):
+    rows = [(k % 7, "a b", {"_file": k}) for k in range(500)]
+    spark.createDataFrame(rows, "id long, text string, row map<string, int>").repartition(6).write.parquet(f"{scratch}/docs")
+    docs = spark.read.parquet(f"{scratch}/docs")
+    for some, n in ((docs, 500), (docs.where("id > 3").withColumn("more", F.lit(1)), 213), (docs.union(docs), 1000)):
+        keyed = numbered(some, "test")
+        assert keyed.select("doc.*").columns == some.columns
+        assert keyed.count() == keyed.select("row").distinct().count() == n
