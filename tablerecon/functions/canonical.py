@@ -42,78 +42,71 @@ UNICODE_WHITESPACE = (
 # the end: 0.300000000000000 -> 0.3, 1.00000000000000e-05 -> 1e-05.
 _TRAILING_ZEROS = r"(?:(\.\d*?[1-9])0+|\.0*)(?=e|$)"
 
-_LONG_LIMIT = 9.2e18
-_DECIMAL_LIMIT = 1e38
-
 
 def strip_text(col: Column) -> Column:
     """Remove outer Unicode whitespace, keeping inner text and case."""
     return F.btrim(col, F.lit(UNICODE_WHITESPACE))
 
 
-def _power_of_two(exponent: Column) -> Column:
-    """2^exponent (0 <= exponent <= 124) as an exact decimal(38,0)."""
-    one = F.lit(1).cast("long")
-    first = F.least(exponent, F.lit(62))
-    return F.call_function("shiftleft", one, first).cast("decimal(38,0)") * F.call_function(
-        "shiftleft", one, exponent - first
-    ).cast("decimal(38,0)")
-
-
-def _power_of_five(exponent: Column) -> Column:
-    """5^exponent (0 <= exponent <= 44) as an exact decimal(38,0); doubles hold it up to 5^22."""
-    first = F.least(exponent, F.lit(22))
-    part = lambda e: F.pow(F.lit(5.0), e).cast("decimal(38,0)")
-    return part(first) * part(exponent - first)
+def _let(name: str, value: str, use: str) -> str:
+    """SQL: ``use`` with ``value`` under a name, worked out once however often it is mentioned."""
+    return f"get(transform(array({value}), {name} -> {use}), 0)"
+
+
+# 2^e (0 <= e <= 124) and 5^e (0 <= e <= 44) as exact decimals; a bigint holds 2^62 and a double 5^22.
+_POWER_OF_TWO = """(CAST(shiftleft(1L, least({e}, 62)) AS DECIMAL(38, 0))
+    * CAST(shiftleft(1L, {e} - least({e}, 62)) AS DECIMAL(38, 0)))"""
+_POWER_OF_FIVE = """(CAST(power(5D, least({e}, 22)) AS DECIMAL(38, 0))
+    * CAST(power(5D, {e} - least({e}, 22)) AS DECIMAL(38, 0)))"""
+
+
+# Non-whole doubles x at 15 significant digits, rounded from their exact binary value.
+#
+# Java rounds the shortest text that reads back as the double. That differs
+# from the exact value only if this text has 16 digits and ends in 5: the
+# double itself may lie below that half. Both are then compared as whole
+# numbers, and a double that rounds down is replaced by the next smaller one.
+# With x = m / 2^k and its text = n / 10^places, both are taken times
+# 10^places * 2^(k - places). Below 1e-15 those numbers get too long, and
+# Java's rounding stands.
+_TEXT_PARTS = """struct(
+    ltrim('0', replace(substring_index(s, 'E', 1), '.', '')) AS digits,
+    length(substring_index(s, 'E', 1)) - instr(substring_index(s, 'E', 1), '.')
+      - IF(instr(s, 'E') = 0, 0, try_cast(substring_index(s, 'E', -1) AS INT)) AS places,
+    53 - CAST(floor(log2(abs(x))) AS INT) AS k)"""
+_HALVES = f"""struct(
+    CAST(CAST(abs(x) * power(2D, t.k) AS BIGINT) AS DECIMAL(38, 0)) * {_POWER_OF_FIVE.replace("{e}", "t.places")} AS exact,
+    CAST(t.digits AS DECIMAL(38, 0)) * {_POWER_OF_TWO.replace("{e}", "(t.k - t.places)")} AS half)"""
+_ROUNDS_DOWN = f"""CASE
+    WHEN length(t.digits) = 16 AND endswith(t.digits, '5') AND abs(x) >= 1E-15D THEN
+      {_let("h", _HALVES, "h.exact < h.half OR (h.exact = h.half AND substring(t.digits, 15, 1) IN ('0', '2', '4', '6', '8'))")}
+    ELSE false END"""
+_ROUNDED = f"format_string('%.15g', IF({_ROUNDS_DOWN}, x * 0.9999999999999999D, x))"
+_SHORTENED = f"""IF(abs(x) >= 999999999999999.5D, CAST(CAST(r AS DECIMAL(38, 0)) AS STRING), regexp_replace(r, r'{_TRAILING_ZEROS}', '$1'))"""
+_LONG_FRACTION = _let("s", "CAST(abs(x) AS STRING)", _let("t", _TEXT_PARTS, _let("r", _ROUNDED, _SHORTENED)))
+
+# Whole doubles x beyond the bigint range: x = m * 2^e with m an exact integer,
+# multiplied out in decimal arithmetic so every digit is exact.
+_BIG_WHOLE = _let(
+    "e",
+    "CAST(floor(log2(abs(x))) AS INT) - 60",
+    f"CAST(CAST(CAST(x / power(2D, e) AS BIGINT) AS DECIMAL(38, 0)) * {_POWER_OF_TWO.replace('{e}', 'e')} AS STRING)",
+)
 
 
-def _fraction_text(x: Column) -> Column:
-    """Non-whole doubles at 15 significant digits, rounded from their exact binary value.
+def double_text(x: str) -> str:
+    """SQL for the canonical text of a double, given as SQL too.
 
-    Java rounds the shortest text that reads back as the double. That differs
-    from the exact value only if this text has 16 digits and ends in 5: the
-    double itself may lie below that half. Both are then compared as whole
-    numbers, and a double that rounds down is replaced by the next smaller one.
-    Below 1e-15 those numbers get too long, and Java's rounding stands.
+    Nearly all doubles are whole or have at most 15 digits in their shortest text.
     """
-    magnitude = F.abs(x)
-    shortest = magnitude.cast("string")
-    mantissa = F.substring_index(shortest, "E", 1)
-    digits = F.ltrim(F.replace(mantissa, F.lit("."), F.lit("")), F.lit("0"))
-    plain = F.instr(shortest, "E") == 0
-    exponent = F.when(plain, 0).otherwise(F.substring_index(shortest, "E", -1).try_cast("int"))
-    places = F.length(mantissa) - F.instr(mantissa, ".") - exponent
-    # x = m / 2^k and its text = n / 10^places; both times 10^places * 2^(k - places).
-    k = F.lit(53) - F.floor(F.log2(magnitude)).cast("int")
-    exact = (magnitude * F.pow(F.lit(2.0), k)).cast("long").cast("decimal(38,0)") * _power_of_five(places)
-    half = digits.cast("decimal(38,0)") * _power_of_two(k - places)
-    even = F.substring(digits, 15, 1).isin("0", "2", "4", "6", "8")
-    in_doubt = (F.length(digits) == 16) & digits.endswith("5") & (magnitude >= F.lit(1e-15))
-    down = F.when(in_doubt, (exact < half) | ((exact == half) & even)).otherwise(False)
-    rounded = F.format_string("%.15g", F.when(down, x * F.lit(1 - 2.0**-53)).otherwise(x))
-    return (
-        F.when(plain & (F.length(digits) <= 15), x.cast("string"))
-        .when(magnitude >= F.lit(999999999999999.5), rounded.cast("decimal(38,0)").cast("string"))
-        .otherwise(F.regexp_replace(rounded, _TRAILING_ZEROS, "$1"))
-    )
-
-
-def _double_text(x: Column) -> Column:
-    magnitude = F.abs(x)
-    # Whole doubles beyond the bigint range: x = m * 2^k with m an exact
-    # integer, multiplied out in decimal arithmetic so every digit is exact.
-    shift = F.floor(F.log2(magnitude)).cast("int") - F.lit(60)
-    mantissa = (x / F.pow(F.lit(2.0), shift)).cast("long").cast("decimal(38,0)")
-    big_whole = (mantissa * _power_of_two(shift)).cast("decimal(38,0)").cast("string")
-    return (
-        F.when(x.isNull() | F.isnan(x), F.lit(""))
-        .when(x == F.lit(float("inf")), F.lit("inf"))
-        .when(x == F.lit(float("-inf")), F.lit("-inf"))
-        .when((F.rint(x) == x) & (magnitude < _LONG_LIMIT), x.cast("long").cast("string"))
-        .when((F.rint(x) == x) & (magnitude < _DECIMAL_LIMIT), big_whole)
-        .when(F.rint(x) == x, F.format_string("%.0f", x))
-        .otherwise(_fraction_text(x))
-    )
+    return f"""CASE
+    WHEN {x} IS NULL OR isnan({x}) THEN ''
+    WHEN rint({x}) = {x} AND abs({x}) < 9.2E18D THEN CAST(CAST({x} AS BIGINT) AS STRING)
+    WHEN rint({x}) <> {x} AND length(CAST({x} AS STRING)) <= 16 AND instr(CAST({x} AS STRING), 'E') = 0 THEN CAST({x} AS STRING)
+    WHEN rint({x}) <> {x} THEN {_let("x", x, _LONG_FRACTION)}
+    WHEN abs({x}) < 1E38D THEN {_let("x", x, _BIG_WHOLE)}
+    WHEN abs({x}) = double('Infinity') THEN IF({x} > 0, 'inf', '-inf')
+    ELSE format_string('%.0f', {x}) END"""
 
 
 def _decimal_text(x: Column) -> Column:
@@ -127,12 +120,12 @@ def _timestamp_text(x: Column) -> Column:
     return F.coalesce(F.regexp_replace(text, r"\.000000$", ""), F.lit(""))
 
 
-def _local_timestamp_text(x: Column) -> Column:
-    """Zone-less timestamps: the cast prints trimmed microseconds; pad them to six."""
-    text = x.cast("string")
-    padded = F.when(F.instr(text, ".") > 0, F.rpad(text, 26, "0")).otherwise(text)
-    plain_year = F.length(text).between(19, 26) & (F.substring(text, 5, 1) == "-")
-    return F.coalesce(F.when(plain_year, padded).otherwise(_timestamp_text(x)), F.lit(""))
+def _local_timestamp_text(x: str) -> str:
+    """SQL for zone-less timestamps: the cast prints trimmed microseconds; pad them to six."""
+    text = f"CAST({x} AS STRING)"
+    plain_year = f"length({text}) BETWEEN 19 AND 26 AND substring({text}, 5, 1) = '-'"
+    other = f"regexp_replace(date_format({x}, 'yyyy-MM-dd HH:mm:ss.SSSSSS'), r'\\.000000$', '')"
+    return f"coalesce(IF({plain_year}, IF(instr({text}, '.') > 0, rpad({text}, 26, '0'), {text}), {other}), '')"
 
 
 def _json_ready(x: Column, dtype: T.DataType) -> Column:
@@ -142,9 +135,10 @@ def _json_ready(x: Column, dtype: T.DataType) -> Column:
     return x
 
 
-def canonical_column(col: Column | str, dtype: T.DataType) -> Column:
-    """Canonical text of one column of the given Spark type; never NULL."""
-    x = F.col(col) if isinstance(col, str) else col
+def canonical_column(name: str, dtype: T.DataType) -> Column:
+    """Canonical text of the column ``name`` of the given Spark type; never NULL."""
+    quoted = f"`{name}`"
+    x = F.col(quoted)
     if isinstance(dtype, T.StringType):
         return F.coalesce(strip_text(x), F.lit(""))
     if isinstance(dtype, T.BooleanType):
@@ -152,13 +146,13 @@ def canonical_column(col: Column | str, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         return F.coalesce(x.cast("string"), F.lit(""))
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        return _double_text(x.cast("double"))
+        return F.expr(double_text(quoted if isinstance(dtype, T.DoubleType) else f"double({quoted})"))
     if isinstance(dtype, T.DecimalType):
         return _decimal_text(x)
     if isinstance(dtype, T.DateType):
         return F.coalesce(x.cast("string"), F.lit(""))
     if isinstance(dtype, T.TimestampNTZType):
-        return _local_timestamp_text(x)
+        return F.expr(_local_timestamp_text(quoted))
     if isinstance(dtype, T.TimestampType):
         session_zone = F.current_timezone()
         return _timestamp_text(F.to_utc_timestamp(x, session_zone))

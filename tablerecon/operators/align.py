@@ -8,6 +8,7 @@ the driver; the projections stay lazy.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,14 +32,12 @@ class PreparedPair:
     """Two tables ready for comparison.
 
     ``left`` and ``right`` hold canonical text under normalized names, in each
-    side's own column order. The raw inputs are kept for row counts and type
-    reports.
+    side's own column order; they are made when first asked for. The raw inputs
+    are kept for row counts and type reports.
     """
 
     raw_left: DataFrame
     raw_right: DataFrame
-    left: DataFrame
-    right: DataFrame
     left_names: list[str]
     right_names: list[str]
     left_original: list[str]
@@ -46,6 +45,14 @@ class PreparedPair:
     left_types: dict[str, T.DataType] = field(repr=False)
     right_types: dict[str, T.DataType] = field(repr=False)
 
+    @cached_property
+    def left(self) -> DataFrame:
+        return canonical_select(self.raw_left, self.left_names)
+
+    @cached_property
+    def right(self) -> DataFrame:
+        return canonical_select(self.raw_right, self.right_names)
+
     @property
     def common(self) -> list[str]:
         right = set(self.right_names)
@@ -67,7 +74,7 @@ class PreparedPair:
 
     @property
     def spark(self):
-        return self.left.sparkSession
+        return self.raw_left.sparkSession
 
     def require_common(self) -> list[str]:
         common = self.common
@@ -77,7 +84,7 @@ class PreparedPair:
 
 
 def prepare(left: DataFrame, right: DataFrame) -> PreparedPair:
-    """Normalize names and render both sides as canonical text (lazily)."""
+    """Normalize names; canonical text is rendered lazily."""
     left_original = [f.name for f in left.schema.fields]
     right_original = [f.name for f in right.schema.fields]
     left_names = normalize_names(left_original)
@@ -85,8 +92,6 @@ def prepare(left: DataFrame, right: DataFrame) -> PreparedPair:
     return PreparedPair(
         raw_left=left,
         raw_right=right,
-        left=canonical_select(left, left_names),
-        right=canonical_select(right, right_names),
         left_names=left_names,
         right_names=right_names,
         left_original=left_original,

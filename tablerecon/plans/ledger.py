@@ -227,9 +227,7 @@ def limited_ledger_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 1,000 legacy rows by txn_id, then the other columns' canonical text."""
     legacy = read_table(spark, data_dir, LEGACY)
     fields = legacy.schema.fields
-    order = [F.col(fields[0].name)] + [
-        canonical_column(F.col(f.name), f.dataType) for f in fields[1:]
-    ]
+    order = [F.col(fields[0].name)] + [canonical_column(f.name, f.dataType) for f in fields[1:]]
     return limited_scan(legacy, QUICK_LOOK_ROWS, order=order)
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablerecon.functions.canonical import canonical_column, strip_text
+from tablerecon.functions.canonical import double_text, strip_text
 from tablerecon.functions.names import dedupe_header_expr, normalize_names_expr
 from tablerecon.functions.running import exclusive_running_sum
 
@@ -54,8 +54,8 @@ NULL_TOKENS = (
     "-1.#QNAN",
 )
 
-DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
-INTEGER_NUMBER = r"^\s*[+-]?\d+\s*$"
+DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+INTEGER_NUMBER = r"^[+-]?\d+$"
 # Marks the delimiters that split a record. Where the text itself has the first
 # character of the mark, ESCAPED stands for it until the record is split.
 SPLIT_MARK, ESCAPE, ESCAPED = "\x01s", "\x01", "\x01e"
@@ -131,18 +131,13 @@ def parse_files(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFram
     )
     data = fields.where(F.col("record_no") >= 1)
 
-    # Field texts aligned with the header (missing fields are null).
+    # Field texts aligned with the header (missing fields are null), without outer white space.
     nulls = F.array(*[F.lit(t) for t in NULL_TOKENS])
+    field = lambda i: F.coalesce(F.get("fields", i), F.lit(""))
     cells = data.join(header_rows.select("file_id", "names"), "file_id").select(
         "file_id",
         "record_no",
-        F.transform(
-            F.col("names"),
-            lambda _n, i: F.when(
-                ~F.array_contains(nulls, F.coalesce(F.element_at(F.col("fields"), i + 1), F.lit(""))),
-                F.element_at(F.col("fields"), i + 1),
-            ),
-        ).alias("raw"),
+        F.transform("names", lambda _n, i: F.when(~F.array_contains(nulls, field(i)), strip_text(field(i)))).alias("raw"),
     )
 
     # A column is numeric when all its non-null fields in the file are numbers.
@@ -162,22 +157,16 @@ def parse_files(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFram
     values = cells.join(headers.select("file_id", "numeric"), "file_id").select(
         "file_id",
         "record_no",
-        F.transform(
-            "raw",
-            lambda v, i: F.when(v.isNull(), F.lit("")).when(
-                F.element_at(F.col("numeric"), i + 1), number_text(v)
-            ).otherwise(F.coalesce(strip_text(v), F.lit(""))),
-        ).alias("values"),
+        F.expr(f"transform(raw, (v, i) -> coalesce(IF(get(numeric, i), {number_text('v')}, v), ''))").alias("values"),
     )
     return headers, values
 
 
-def number_text(value: Column) -> Column:
-    """Canonical number text of a numeric field: exact for integers, else via double."""
-    trimmed = F.trim(value)
-    exact = trimmed.try_cast("decimal(38,0)").cast("string")
-    via_double = canonical_column(trimmed.cast("double"), T.DoubleType())
-    return F.when(trimmed.rlike(INTEGER_NUMBER) & exact.isNotNull(), exact).otherwise(via_double)
+def number_text(value: str) -> str:
+    """SQL for the canonical text of a numeric field: exact for integers, else via double."""
+    exact = f"CAST(try_cast({value} AS DECIMAL(38, 0)) AS STRING)"
+    whole = f"{value} RLIKE r'{INTEGER_NUMBER}' AND {exact} IS NOT NULL"
+    return f"IF({whole}, {exact}, {double_text(f'double({value})')})"
 
 
 def csv_cells(headers: DataFrame, records: DataFrame) -> DataFrame:

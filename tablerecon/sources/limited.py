@@ -25,7 +25,7 @@ def canonical_order(
     fields = df.schema.fields
     names = normalize_names([f.name for f in fields])
     key_names = parse_key_text(keys if isinstance(keys, str) or keys is None else ",".join(keys))
-    text = {n: canonical_column(df[f.name], f.dataType) for n, f in zip(names, fields)}
+    text = {n: canonical_column(f.name, f.dataType) for n, f in zip(names, fields)}
     ordered = [text[k] for k in key_names if k in text]
     ordered += [text[n] for n in columns or names if n not in key_names]
     return ordered

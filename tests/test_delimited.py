@@ -83,3 +83,12 @@ def test_field_with_very_many_quotes(spark):
 
 def test_repeated_header_takes_a_new_name(spark):
     assert parsed(spark, ["A,A,A.1,A,,"])[0] == ["A", "A.2", "A.1", "A.3", "Unnamed: 4", "Unnamed: 5"]
+
+
+def test_numbers_padded_with_any_white_space_stay_numbers(spark):
+    files = spark.createDataFrame([(1, ",")], "file_id bigint, delimiter string")
+    lines = ["n,m", " 007,　1.50\t", " 8 ,2"]
+    rows = spark.createDataFrame([(1, i, line) for i, line in enumerate(lines, 1)], "file_id bigint, line_no bigint, line string")
+    headers, records = parse_files(files, rows)
+    assert headers.first()["numeric"] == [True, True]
+    assert sorted(r["values"] for r in records.collect()) == [["7", "1.5"], ["8", "2"]]
