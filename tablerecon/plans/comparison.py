@@ -33,9 +33,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tablerecon.functions.frames import literal_frame
-from tablerecon.functions.names import normalize_names
 from tablerecon.operators import distribution, keyed, rows, schema, views
 from tablerecon.operators.align import PreparedPair, align_columns, prepare
+from tablerecon.sources.limited import canonical_order, common_names, first_rows
 
 VIEW_NAMES = (
     "counts",
@@ -369,9 +369,8 @@ def compare(
     rows (in canonical text order) and the counts are those of the cut rows.
     """
     if row_limit:
-        from tablerecon.sources.limited import first_rows
-
-        left, right = first_rows(left, row_limit, keys), first_rows(right, row_limit, keys)
+        common = common_names(left, right)
+        left, right = (first_rows(side, row_limit, order=canonical_order(side, keys, common)) for side in (left, right))
     return Comparison(left, right, keys)
 
 
@@ -384,10 +383,7 @@ def sampled_compare(
     """Low-memory check: compare only the first ``sample_rows`` of each side
     (ordered by key, then the other columns) while reporting full row counts.
     """
-    from tablerecon.sources.limited import canonical_order, first_rows
-
-    in_right = set(normalize_names(right.columns))
-    common = [n for n in normalize_names(left.columns) if n in in_right]
+    common = common_names(left, right)
     left_count = left.agg(F.count(F.lit(1)).alias("rows"))
     right_count = right.agg(F.count(F.lit(1)).alias("rows"))
     return Comparison(

@@ -11,6 +11,8 @@ pairs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -47,10 +49,24 @@ def key_column_of(dataset: F.Column) -> F.Column:
     return F.element_at(mapping, dataset)
 
 
+def key_values() -> F.Column:
+    """A row's values in the key columns ``keys``, in their order."""
+    return F.transform("keys", lambda k: F.get("row", (F.array_position("common", k) - 1).cast("int")))
+
+
 class ParsedExtracts:
-    """Parsed files of a manifest and the per-pair column layout."""
+    """Parsed files of a manifest and the per-pair column layout.
 
-    def __init__(self, files: DataFrame, lines: DataFrame | None = None, parsed: tuple[DataFrame, DataFrame] | None = None) -> None:
+    Records pair by ``keys`` (normalized names) or else by the key of their dataset.
+    """
+
+    def __init__(
+        self,
+        files: DataFrame,
+        lines: DataFrame | None = None,
+        parsed: tuple[DataFrame, DataFrame] | None = None,
+        keys: Sequence[str] | None = None,
+    ) -> None:
         self.files = files
         self.headers, self.records = parsed or parse_files(files, lines)
         sides = files.select("file_id", "pair_id", "side", "dataset")
@@ -72,6 +88,7 @@ class ParsedExtracts:
         )
         layout = by_pair.join(s, "source_file").join(t, "target_file")
         names1, names2 = F.col("names1"), F.col("names2")
+        key_names = F.array(key_column_of(F.col("dataset"))) if keys is None else F.array(*map(F.lit, keys)).cast("array<string>")
         self.pairs = layout.select(
             "pair_id",
             "dataset",
@@ -84,17 +101,17 @@ class ParsedExtracts:
             F.filter(names1, lambda n: F.array_contains(names2, n)).alias("common"),
             F.filter(names1, lambda n: ~F.array_contains(names2, n)).alias("only1"),
             F.filter(names2, lambda n: ~F.array_contains(names1, n)).alias("only2"),
-            key_column_of(F.col("dataset")).alias("key"),
-        ).withColumn("has_key", F.array_contains(F.col("common"), F.col("key")))
+            key_names.alias("keys"),
+        ).withColumn("has_key", (F.size("keys") > 0) & F.forall("keys", lambda k: F.array_contains("common", k)))
 
     @classmethod
-    def stored(cls, files: DataFrame, lines: DataFrame, out: str) -> ParsedExtracts:
+    def stored(cls, files: DataFrame, lines: DataFrame, out: str, keys: Sequence[str] | None = None) -> ParsedExtracts:
         """Parse the files once, keep the result under ``out`` and go on from there."""
         kept = []
         for name, table in zip(("headers", "records"), parse_files(files, lines)):
             table.write.parquet(f"{out}/{name}")
             kept.append(files.sparkSession.read.parquet(f"{out}/{name}"))
-        return cls(files, parsed=tuple(kept))
+        return cls(files, parsed=tuple(kept), keys=keys)
 
     def pair_rows(self) -> DataFrame:
         """``pair_id, __side`` (1 source, 2 target), ``row``: values over the pair's common columns."""
@@ -168,33 +185,31 @@ class ParsedExtracts:
             )
             sided.append(expand_copies(one, "__n").select("pair_id", F.lit(label).alias("_datasource"), "row", COPY))
         both = sided[0].unionByName(sided[1])
-        keyed = both.join(self.pairs.select("pair_id", "common", "key"), "pair_id")
-        key_pos = F.array_position(F.col("common"), F.coalesce(F.col("key"), F.lit("")))
-        key_value = F.when(key_pos > 0, F.element_at(F.col("row"), key_pos.cast("int")))
-        return keyed.orderBy("pair_id", key_value.asc_nulls_first(), "row", "_datasource", COPY).select(
+        keyed = both.join(self.pairs.select("pair_id", "common", "keys", "has_key"), "pair_id")
+        return keyed.orderBy("pair_id", F.when(F.col("has_key"), key_values()).asc_nulls_first(), "row", "_datasource", COPY).select(
             "pair_id", "_datasource", "common", "row"
         )
 
     def aligned_pairs(self) -> DataFrame:
         """Key-aligned record pairs of every pair with a key: arrays of non-key values."""
-        info = self.pairs.where(F.col("has_key")).select("pair_id", "common", "key")
+        info = self.pairs.where(F.col("has_key")).select("pair_id", "common", "keys")
         rows = self.pair_rows().join(info, "pair_id")
-        pos = F.array_position(F.col("common"), F.col("key")).cast("int")
         keyed = rows.select(
             "pair_id",
             "__side",
-            F.element_at(F.col("row"), pos).alias("key_value"),
-            F.filter(F.col("row"), lambda _v, i: i + 1 != pos).alias("nonkey"),
-            F.filter(F.col("common"), lambda n: n != F.col("key")).alias("nonkey_names"),
-        ).repartition("pair_id", "key_value")
-        window = Window.partitionBy("pair_id", "key_value", "__side").orderBy("nonkey")
+            key_values().alias("key_values"),
+            F.filter("row", lambda _v, i: ~F.array_contains("keys", F.get("common", i))).alias("nonkey"),
+            F.array_except("common", "keys").alias("nonkey_names"),
+        ).repartition("pair_id", "key_values")
+        window = Window.partitionBy("pair_id", "key_values", "__side").orderBy("nonkey")
         ranked = keyed.withColumn("pair_rank", F.row_number().over(window).cast("long"))
-        grouped = ranked.groupBy("pair_id", "key_value", "pair_rank").agg(
+        grouped = ranked.groupBy("pair_id", "key_values", "pair_rank").agg(
             F.first("nonkey_names").alias("nonkey_names"),
             F.max(F.when(F.col("__side") == 1, F.col("nonkey"))).alias("l"),
             F.max(F.when(F.col("__side") == 2, F.col("nonkey"))).alias("r"),
         )
-        return grouped.where(F.col("l").isNotNull() & F.col("r").isNotNull())
+        both = grouped.where(F.col("l").isNotNull() & F.col("r").isNotNull())
+        return both.withColumn("key_value", F.array_join("key_values", ",")).drop("key_values")
 
     def cell_mismatches(self) -> DataFrame:
         pairs = self.aligned_pairs()
@@ -214,16 +229,14 @@ class ParsedExtracts:
         )
 
     def missing_keys(self) -> DataFrame:
-        info = self.pairs.where(F.col("has_key")).select("pair_id", "common", "key")
-        rows = self.pair_rows().join(info, "pair_id")
-        pos = F.array_position(F.col("common"), F.col("key")).cast("int")
-        keyed = rows.groupBy("pair_id", F.element_at(F.col("row"), pos).alias("key_value")).agg(
+        info = self.pairs.where(F.col("has_key")).select("pair_id", "common", "keys")
+        keyed = self.pair_rows().join(info, "pair_id").groupBy("pair_id", key_values().alias("key_values")).agg(
             F.max(F.col("__side") == 1).alias("__l"), F.max(F.col("__side") == 2).alias("__r")
         )
         return keyed.where(F.col("__l") != F.col("__r")).select(
             "pair_id",
             F.when(F.col("__l"), F.lit(LEFT_LABEL)).otherwise(F.lit(RIGHT_LABEL)).alias("_datasource"),
-            "key_value",
+            F.array_join("key_values", ",").alias("key_value"),
         )
 
     def column_map(self) -> DataFrame:

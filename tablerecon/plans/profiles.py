@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import threading
+import time
 import uuid
 from collections import Counter
 
@@ -22,7 +23,7 @@ from tablerecon.functions.names import normalize_names, parse_key_text
 from tablerecon.plans.comparison import Comparison
 from tablerecon.plans.extracts import ParsedExtracts, read_extracts
 from tablerecon.session import new_run_dir
-from tablerecon.sources.limited import first_rows
+from tablerecon.sources.limited import canonical_order, common_names, first_rows
 from tablerecon.sources.tables import read_table, table_exists
 
 log = logging.getLogger(__name__)
@@ -107,15 +108,17 @@ def validate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_frame(spark, rows, VALIDATION_SCHEMA)
 
 
-def _limited(df: DataFrame, profile, keys: list[str], path: str) -> tuple[DataFrame, DataFrame | None]:
+def _limited(df: DataFrame, profile, keys: list[str], common: list[str], path: str) -> tuple[DataFrame, DataFrame | None]:
     """Apply a profile's row limit; returns (rows to compare, full count or None).
 
+    Rows are ordered by key, then by the columns ``common`` to both sides, so that
+    equal tables are cut alike whatever the order of their columns.
     Cut rows are kept under ``path``, so the views don't look for them again.
     """
     limit = profile["row_limit"]
     if not limit:
         return df, None
-    first_rows(df, int(limit), keys).write.parquet(path)
+    first_rows(df, int(limit), order=canonical_order(df, keys, common)).write.parquet(path)
     cut = df.sparkSession.read.schema(df.schema).parquet(path)
     if profile["low_memory"]:
         return cut, df.agg(F.count(F.lit(1)).alias("rows"))
@@ -125,8 +128,9 @@ def _limited(df: DataFrame, profile, keys: list[str], path: str) -> tuple[DataFr
 def run_table_profile(spark: SparkSession, data_dir: str, profile, keys: list[str], out: str) -> list[tuple]:
     left = read_table(spark, data_dir, profile["left_ref"])
     right = read_table(spark, data_dir, profile["right_ref"])
-    left_cut, left_count = _limited(left, profile, keys, f"{out}/_work/left")
-    right_cut, right_count = _limited(right, profile, keys, f"{out}/_work/right")
+    common = common_names(left, right)
+    left_cut, left_count = _limited(left, profile, keys, common, f"{out}/_work/left")
+    right_cut, right_count = _limited(right, profile, keys, common, f"{out}/_work/right")
     comparison = Comparison(left_cut, right_cut, keys, left_count=left_count, right_count=right_count)
     paths = comparison.write(out)
     s = spark.read.parquet(paths["summary"]).first()
@@ -136,7 +140,7 @@ def run_table_profile(spark: SparkSession, data_dir: str, profile, keys: list[st
 def run_extract_profile(spark: SparkSession, data_dir: str, profile, keys: list[str], out: str) -> list[tuple]:
     files, lines = read_extracts(spark, data_dir)
     dataset_files = files.where(F.col("dataset") == profile["left_ref"])
-    parsed = ParsedExtracts.stored(dataset_files, lines, f"{out}/_work")
+    parsed = ParsedExtracts.stored(dataset_files, lines, f"{out}/_work", keys)
     limit = profile["row_limit"]
     full_counts = parsed.record_counts()
     if limit:
@@ -192,23 +196,36 @@ def run_profile(spark: SparkSession, data_dir: str, profile, catalog: SourceCata
     return run_table_profile(spark, data_dir, profile, keys, out)
 
 
-def run_with_timeout(spark: SparkSession, minutes: int, work):
-    """Run ``work()``; cancel its Spark jobs after ``minutes`` (0 disables)."""
+def run_with_timeout(spark: SparkSession, minutes: float, work):
+    """Run ``work()`` for at most ``minutes`` (0 disables).
+
+    From then on its Spark jobs are cancelled, also those that it starts later,
+    until it ends. A result that comes too late doesn't count.
+    """
     if not minutes:
         return work()
-    tag = f"profile-{uuid.uuid4().hex}"
+    tag, ended, deadline = f"profile-{uuid.uuid4().hex}", threading.Event(), time.monotonic() + minutes * 60
+
+    def cancel() -> None:
+        wait = minutes * 60
+        while not ended.wait(wait):
+            spark.interruptTag(tag)
+            wait = 0.2
+
     spark.addTag(tag)
-    timer = threading.Timer(minutes * 60.0, lambda: spark.interruptTag(tag))
-    timer.start()
+    threading.Thread(target=cancel, daemon=True).start()
     try:
-        return work()
+        result = work()
     except Exception as err:
-        if not timer.is_alive():
+        if time.monotonic() >= deadline:
             raise ProfileTimeout(f"stopped after {minutes} minutes") from err
         raise
     finally:
-        timer.cancel()
+        ended.set()
         spark.removeTag(tag)
+    if time.monotonic() >= deadline:
+        raise ProfileTimeout(f"took more than {minutes} minutes")
+    return result
 
 
 def run_saved_profiles(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -31,6 +31,12 @@ def canonical_order(
     return ordered
 
 
+def common_names(left: DataFrame, right: DataFrame) -> list[str]:
+    """Normalized names of the columns that both sides have, in the left order."""
+    in_right = set(normalize_names(right.columns))
+    return [n for n in normalize_names(left.columns) if n in in_right]
+
+
 def first_rows(
     df: DataFrame,
     row_limit: int | None,
