@@ -5,16 +5,22 @@ columns (canonical text). Every copy of a one-sided row is reported, so a row
 held twice on the left and once on the right is matched, while a row held
 twice on the left and never on the right appears twice.
 
-Everything starts from one aggregate, :func:`row_presence`: the tagged union
-of both sides grouped by all common columns with a copy count per side. The
-partial (map-side) aggregation collapses repeated rows before the shuffle, so
-a row repeated billions of times costs one record per map task, and no join
-ever multiplies copies.
+Rows are counted per side, by :func:`row_presence` as a whole or by
+:func:`digest_presence` under a digest of 256 bits. The partial (map-side)
+aggregation collapses repeated rows before the shuffle, so a row repeated
+billions of times costs one record per map task, and no join ever multiplies
+copies.
+
+The one-sided rows themselves are found digest first: digests are shuffled and
+compared, and the hashes of those on one side only make a bitmap, which goes to
+all tasks. In a second pass, only rows that it marks are shuffled whole and
+compared again. Equal rows share their mark, so a row that is marked by chance
+still meets its equal, and the result is exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablerecon.operators.align import (
@@ -25,6 +31,7 @@ from tablerecon.operators.align import (
     PreparedPair,
     tagged_union,
 )
+from tablerecon.session import written
 
 LEFT_COUNT = "left_count"
 RIGHT_COUNT = "right_count"
@@ -33,18 +40,62 @@ COPY = "__copy"
 # Copies of a row are made in chunks of this many, which are spread over tasks.
 CHUNK_ROWS = 4096
 
+# The bitmap of one-sided rows is broadcast in pieces of 4 KB, at most 64 MB of them.
+PIECE = 1 << 15
+MOST_MARKS = 1 << 29
+
 
 def row_presence(pair: PreparedPair) -> DataFrame:
     """Every distinct row over the common columns with its copy count per side."""
     common = pair.require_common()
-    return (
-        tagged_union(pair, common)
-        .groupBy(*common)
-        .agg(
-            F.count_if(F.col(SIDE) == 1).alias(LEFT_COUNT),
-            F.count_if(F.col(SIDE) == 2).alias(RIGHT_COUNT),
-        )
-    )
+    return _counted(tagged_union(pair, common), common)
+
+
+def _counted(rows: DataFrame, columns: list[str]) -> DataFrame:
+    sides = (F.count_if(F.col(SIDE) == side).alias(name) for side, name in ((1, LEFT_COUNT), (2, RIGHT_COUNT)))
+    return rows.groupBy(*columns).agg(*sides)
+
+
+def row_digest(columns: list[str]) -> Column:
+    """256 bits for a row of canonical text; lengths tell where each cell ends."""
+    return F.unhex(F.sha2(F.concat_ws(",", *(part for c in columns for part in (F.octet_length(c).cast("string"), F.col(c)))), 256))
+
+
+def digest_presence(pair: PreparedPair) -> DataFrame:
+    """Like :func:`row_presence`, with a ``digest`` and a shorter ``hash`` in place of the row."""
+    common = pair.require_common()
+    sides = tagged_union(pair, common).select(SIDE, row_digest(common).alias("digest"), F.xxhash64(*common).alias("hash"))
+    return _counted(sides, ["digest", "hash"])
+
+
+def _piece(at: Column) -> Column:
+    return F.call_function("shiftright", at, F.lit(PIECE.bit_length() - 1))
+
+
+def _marks(hashes: DataFrame) -> tuple[DataFrame, int]:
+    """A bitmap of ``hashes`` (hash) in pieces (piece, bits), and its length.
+
+    It has 16 bits for each hash, but at most ``MOST_MARKS``. Beyond that many
+    one-sided rows, more and more equal rows are marked and travel with them.
+    """
+    length = min(MOST_MARKS, max(PIECE, 1 << (16 * hashes.count()).bit_length()))
+    at = F.col("hash").bitwiseAND(F.lit(length - 1))
+    pieces = hashes.select(_piece(at).alias("piece"), at.bitwiseAND(F.lit(PIECE - 1)).alias("at"))
+    return pieces.groupBy("piece").agg(F.bitmap_construct_agg("at").alias("bits")), length
+
+
+def one_sided_presence(pair: PreparedPair) -> DataFrame:
+    """:func:`row_presence` of all rows that only one side holds; few others are in it."""
+    common = pair.require_common()
+    found = digest_presence(pair).where((F.col(LEFT_COUNT) == 0) | (F.col(RIGHT_COUNT) == 0))
+    marks, length = _marks(written(found.select("hash"), "one-sided-rows"))
+    # Masks and shifts are never null, so that no filter on the join key works out the hashes once more.
+    at = F.xxhash64(*common).bitwiseAND(F.lit(length - 1))
+    rows = tagged_union(pair, common).withColumn("__at", at).withColumn("piece", _piece(F.col("__at")))
+    within = F.col("__at").bitwiseAND(F.lit(PIECE - 1)).cast("int")
+    byte = F.conv(F.hex(F.substring(F.col("bits"), F.call_function("shiftright", within, F.lit(3)) + 1, F.lit(1))), 16, 10).cast("int")
+    marked = byte.bitwiseAND(F.call_function("shiftleft", F.lit(1), within.bitwiseAND(F.lit(7)))) != 0
+    return _counted(rows.join(F.broadcast(marks), "piece").where(marked), common)
 
 
 def expand_copies(df: DataFrame, count_col: str) -> DataFrame:
@@ -72,13 +123,13 @@ def one_sided(presence: DataFrame, common: list[str]) -> DataFrame:
 
 def only_in_datasource1(pair: PreparedPair, presence: DataFrame | None = None) -> DataFrame:
     """Left rows with no equal right row, every copy kept. Row order is open."""
-    presence = presence if presence is not None else row_presence(pair)
+    presence = presence if presence is not None else one_sided_presence(pair)
     return one_sided(presence.where(F.col(RIGHT_COUNT) == 0), pair.common).drop(COPY)
 
 
 def only_in_datasource2(pair: PreparedPair, presence: DataFrame | None = None) -> DataFrame:
     """Right rows with no equal left row, every copy kept. Row order is open."""
-    presence = presence if presence is not None else row_presence(pair)
+    presence = presence if presence is not None else one_sided_presence(pair)
     return one_sided(presence.where(F.col(LEFT_COUNT) == 0), pair.common).drop(COPY)
 
 
@@ -96,7 +147,7 @@ def unmatched_rows(
     breaks ties last, which lets the range partitioner split a long run of
     identical rows over several tasks.
     """
-    presence = presence if presence is not None else row_presence(pair)
+    presence = presence if presence is not None else one_sided_presence(pair)
     common = pair.common
     both = one_sided(presence, common)
     order = sort_columns(common, keys or [])

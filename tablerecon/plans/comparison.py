@@ -94,6 +94,7 @@ class Comparison:
         self._presence: DataFrame | None = None
         self._pairs: DataFrame | None = None
         self._presence_stored = False
+        self._one_sided: DataFrame | None = None
 
     # -- shared intermediates -------------------------------------------------
 
@@ -160,14 +161,22 @@ class Comparison:
 
     # -- row views ------------------------------------------------------------
 
+    def one_sided_presence(self) -> DataFrame:
+        """Counts per side of the rows that only one side holds, from the stored ones if there are any."""
+        if self._presence_stored:
+            return self.row_presence()
+        if self._one_sided is None:
+            self._one_sided = rows.one_sided_presence(self.pair)
+        return self._one_sided
+
     def only_in_datasource1(self) -> DataFrame:
-        return rows.only_in_datasource1(self.pair, self.row_presence())
+        return rows.only_in_datasource1(self.pair, self.one_sided_presence())
 
     def only_in_datasource2(self) -> DataFrame:
-        return rows.only_in_datasource2(self.pair, self.row_presence())
+        return rows.only_in_datasource2(self.pair, self.one_sided_presence())
 
     def unmatched_rows(self) -> DataFrame:
-        return rows.unmatched_rows(self.pair, self.keys, self.row_presence())
+        return rows.unmatched_rows(self.pair, self.keys, self.one_sided_presence())
 
     def key_aligned_rows(self) -> DataFrame:
         return keyed.key_aligned_rows(self.pair, self.keys, self.aligned_pairs() if self.keys else None)
@@ -227,7 +236,8 @@ class Comparison:
 
     def unmatched_total(self) -> DataFrame:
         """One row: ``unmatched_rows``, the row count of the unmatched view."""
-        return rows.unmatched_count(self.row_presence()).select("unmatched_rows")
+        presence = self.row_presence() if self._presence_stored else rows.digest_presence(self.pair)
+        return rows.unmatched_count(presence).select("unmatched_rows")
 
     def findings(
         self,

@@ -177,3 +177,26 @@ def test_written_views_equal_lazy_views(spark, pair, scratch):
     for name in ("missing_keys", "column_value_diffs", "findings", "summary", "unmatched_rows"):
         stored = sorted(rows(spark.read.parquet(paths[name])))
         assert stored == sorted(rows(getattr(pair, name)())), name
+
+
+@pytest.mark.parametrize("marks", [1 << 15, 1 << 29])
+def test_one_sided_rows_are_found_digest_first(spark, monkeypatch, marks):
+    from tablerecon.operators import rows as row_views
+
+    # With all marks set, equal rows are looked at twice too; the result stays the same.
+    monkeypatch.setattr(row_views, "MOST_MARKS", marks)
+    count = 60_000 if marks == 1 << 15 else 501
+    left = spark.range(count).selectExpr("id as k", "concat('a,', id % 7) as v", "'1,b' as w")
+    right = spark.range(3, count).selectExpr("id as k", "concat('a,', id % 7) as v", "if(id % 3 = 0, '1,c', '1,b') as w").union(
+        spark.createDataFrame([(-1, "", None)] * 3, "k bigint, v string, w string")
+    )
+    c = Comparison(left, right, "k")
+    full = row_views.row_presence(c.pair)
+    want = sorted(map(tuple, full.where("left_count = 0 or right_count = 0").collect()))
+    some = row_views.one_sided_presence(c.pair)
+    assert sorted(map(tuple, some.where("left_count = 0 or right_count = 0").collect())) == want
+    changed = count // 3 - 1
+    assert c.only_in_datasource1().count() == changed + 3 and c.only_in_datasource2().count() == changed + 3
+    assert c.summary().first()["unmatched_rows"] == 2 * changed + 6
+    if marks > 1 << 15:
+        assert some.count() < 2 * changed + 6 + 60
