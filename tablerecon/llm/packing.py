@@ -26,6 +26,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tablerecon.llm.stored import stored
 
@@ -47,14 +48,27 @@ def byte_bpe(tokenizer_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@cache
+def _patient_bpe(tokenizer_file: str) -> Tokenizer:
+    return Tokenizer.from_file(tokenizer_file)
+
+
+def token_ids(tokenizer_file: str, text: str) -> list[int]:
+    """The ids of a text. The faster encoder refuses very long runs of white space; the other one takes them."""
+    try:
+        return byte_bpe(tokenizer_file).encode(text, allowed_special="all")
+    except ValueError:
+        return _patient_bpe(tokenizer_file).encode(text, add_special_tokens=False).ids
+
+
 def _cut(tokenizer_file: str, capacity: int, separator: int, keep_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, task = byte_bpe(tokenizer_file), TaskContext.get().partitionId()
+        task = TaskContext.get().partitionId()
         seen: Counter[int] = Counter()
         for batch in batches:
             rows = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), separator], "<u4")
+                ids = np.array([*token_ids(tokenizer_file, text.as_py() or ""), separator], "<u4")
                 end = len(ids) % capacity or min(capacity, len(ids))
                 start = piece = 0
                 while start < len(ids):

@@ -6,7 +6,7 @@ import random
 import numpy as np
 from tokenizers import Tokenizer
 
-from tablerecon.llm.packing import byte_bpe, pack, plan, sequences
+from tablerecon.llm.packing import byte_bpe, pack, plan, sequences, token_ids
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -60,3 +60,8 @@ def test_plan_is_best_fit_decreasing():
 
 def test_empty_table(spark):
     assert pack(spark.createDataFrame([], "doc_id long, text string"), FILE).count() == 0
+
+
+def test_very_long_white_space_is_encoded():
+    for text in (" " * 1_000_000 + "end", "a" + "\n" * 1_000_000):
+        assert token_ids(FILE, text) == Tokenizer.from_file(FILE).encode(text, add_special_tokens=False).ids
