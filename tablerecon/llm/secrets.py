@@ -124,9 +124,12 @@ def _scan(model: np.ndarray, threshold: float):
             for text in batch.column(1).to_pylist():
                 spans = [s[:3] for s in rule_spans(text or "")]
                 known = len(spans)
+                passed = reach = 0  # rule spans that start before the token's end, and where the last of them ends
                 for m in _TOKEN.finditer(text or ""):
-                    apart = all(end <= m.start() or start >= m.end() for start, end, _ in spans[:known])
-                    if apart and log_ratio(model, m.group()) > threshold:
+                    while passed < known and spans[passed][0] < m.end():
+                        reach = max(reach, spans[passed][1])
+                        passed += 1
+                    if reach <= m.start() and log_ratio(model, m.group()) > threshold:
                         spans.append((m.start(), m.end(), "markov"))
                 if len(spans) > known:
                     spans.sort(key=lambda s: s[0])  # stable: the rules' order stands

@@ -2,6 +2,7 @@
 
 import base64
 import random
+import re
 
 import pytest
 
@@ -50,6 +51,21 @@ def test_corpus_trains_itself_and_rule_spans_stay(spark, strings):
     assert not any(s for k, s in got.items() if k < 200 or k > 300)
 
 
+def test_tokens_beside_rule_spans_in_very_long_texts(spark, strings):
+    """Every token of a text with thousands of rule spans, against a comparison of each with all spans."""
+    ordinary, noise = strings
+    model = train(spark.createDataFrame([(t, False) for t in ordinary] + [(t, True) for t in noise], "text string, random boolean"))
+    line = lambda k: f"token={noise[k]} {noise[k + 1]} {'0a' * 17}{noise[k + 2]} {ordinary[k]}\n"
+    short = "".join(line(k) for k in range(0, 60, 3))
+    rules = [s[:3] for s in rule_spans(short)]
+    tokens = [(m.start(), m.end()) for m in re.finditer(r"[A-Za-z0-9+/_=-]{20,}", short)]
+    apart = [(a, b, "markov") for a, b in tokens if all(b <= s or e <= a for s, e, _ in rules) and log_ratio(model, short[a:b]) > 0.5]
+    docs = spark.createDataFrame([(1, short), (2, short * 400)], "doc_id long, text string")
+    got = {r["doc_id"]: [(s["start"], s["end"], s["kind"]) for s in r["spans"]] for r in find_secrets(docs, model).collect()}
+    assert got[1] == sorted(rules + apart, key=lambda s: s[0]) and len(apart) > 10
+    assert got[2] == [(a + k * len(short), b + k * len(short), kind) for k in range(400) for a, b, kind in got[1]]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert find_secrets(docs, train_on_corpus(docs)).count() == 0
