@@ -19,8 +19,9 @@ Members with equal surroundings are collapsed before the refinement, so copies
 cost one row. Buckets that still have many different members are refined by a
 distributed count of window labels instead of inside one task.
 
-Null texts count as empty. Texts shorter than ``length`` keep all bytes. Ids
-must be unique. Other columns of the input are ignored.
+Null texts count as empty. Texts shorter than ``length`` keep all bytes. Ids may
+be null or repeated: each row is a text of its own and keeps its id in the
+result. Other columns of the input are ignored.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablerecon.llm.rolling import all_spans, mix, running_hash, span_hash
-from tablerecon.llm.stored import stored
+from tablerecon.llm.stored import numbered, stored
 
 #: Window starts handled at once; longer texts are worked through in pieces.
 _PIECE = 1 << 20
@@ -97,11 +98,11 @@ def _batch(parts: list[tuple[np.ndarray, ...]], names: list[str]) -> pa.RecordBa
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compress texts before they are moved between machines."""
+    """Compress texts, the last column, before they are moved between machines."""
     squeeze = zstandard.ZstdCompressor(level=1)
     for batch in batches:
-        packed = [squeeze.compress((t.as_py() or "").encode("utf-8", "replace")) for t in batch.column(1)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], names=["id", "packed"])
+        packed = [squeeze.compress((t.as_py() or "").encode("utf-8", "replace")) for t in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(packed, pa.binary())], names=[*batch.schema.names[:-1], "packed"])
 
 
 def _cut_segments(length: int):
@@ -220,7 +221,7 @@ def _label_windows(length: int, gram: int):
 
 
 def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200) -> DataFrame:
-    """Runs of window starts (id, start, windows) whose ``length`` bytes also start elsewhere."""
+    """Runs of window starts (id, start, windows) whose ``length`` bytes also start elsewhere. Ids must tell texts apart."""
     gram = max(1, length // 3)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     anchors = texts.where(F.octet_length("text") >= length).mapInArrow(_find_anchors(length, gram), _ANCHORS)
@@ -262,7 +263,7 @@ def _removal(length: int):
         expand = zstandard.ZstdDecompressor()
         for batch in batches:
             rows = []
-            for key, packed, runs in zip(*(batch.column(k) for k in ("id", "packed", "runs"))):
+            for key, packed, runs in zip(*(batch.column(k) for k in ("given_id", "packed", "runs"))):
                 data = np.frombuffer(expand.decompress(packed.as_py()), np.uint8)
                 edges = np.zeros(len(data) + 1, np.int32)
                 if runs.is_valid:
@@ -287,14 +288,14 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Returns ``id_col``, n_bytes, n_removed, n_spans (maximal removed runs) and
     kept (the remaining bytes, which may cut a character in two).
     """
+    rows = numbered(docs.select(F.col(id_col).cast("long").alias("given_id"), F.col(text_col).alias("text")), "substrings-rows")
+    texts = rows.select(F.col("row").alias("id"), "doc.given_id", "doc.text")
     runs = (
-        repeated_windows(docs, id_col, text_col, length)
+        repeated_windows(texts, "id", "text", length)
         .groupBy("id")
         .agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
     )
-    packed = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        _pack, "id long, packed binary"
-    )
+    packed = texts.mapInArrow(_pack, "id long, given_id long, packed binary")
     return (
         packed.join(runs, "id", "left")
         .mapInArrow(_removal(length), "id long, n_bytes long, n_removed long, n_spans long, kept binary")

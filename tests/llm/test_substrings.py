@@ -46,6 +46,14 @@ def test_removed_bytes_equal_brute_force(spark, monkeypatch, task_bucket):
     assert got == brute(texts, 200)
 
 
+def test_repeated_and_null_ids(spark):
+    passage = "".join(random.Random(6).choices("abcdefgh ", k=260))
+    texts = [(4, "x" + passage), (4, passage + "yz"), (4, "short"), (None, passage), (None, None), (9, "z" * 199), (9, "z" * 199)]
+    got = substrings.without_repeats(spark.createDataFrame(texts, "doc_id long, text string").repartition(3)).collect()
+    alone = brute(enumerate(t for _, t in texts), 200)
+    assert sorted(((r[0], r[1], r[2], r[3], bytes(r[4])) for r in got), key=repr) == sorted(((k, *alone[i]) for i, (k, _) in enumerate(texts)), key=repr)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert substrings.without_repeats(docs).count() == 0
