@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablerecon.llm.stored import stored
+from tablerecon.llm.stored import numbered, stored
 
 MAGIC = "WARC/1.0\r\n"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -35,8 +35,9 @@ def _line(name: str, value: Column | str) -> Column:
     return F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
 
 
-def _record_id(page: Column | str) -> Column:
-    return F.concat(F.lit("<urn:page:"), page, F.lit(">"))
+def _record_id(page: Column | str, row: Column | str) -> Column:
+    """The page's id, and the row's number, since ids may be null or repeated."""
+    return F.concat(F.lit("<urn:page:"), F.coalesce(F.col(page).cast("string"), F.lit("")), F.lit(":"), row, F.lit(">"))
 
 
 def write_archives(
@@ -56,26 +57,31 @@ def write_archives(
 
     Of equal payloads of at least ``shared_from`` bytes, the page with the
     smallest id is the response that the others refer to. Null html is an empty
-    payload; a null url leaves the target header out. Ids must be unique.
+    payload; a null url leaves the target header out. Ids may be null (which
+    counts as the largest) or repeated: each row is a record of its own, and of
+    rows with one id and payload, one is the response.
     """
-    rows = pages.select(
-        F.col(id_col).alias("id"),
-        F.regexp_replace(url_col, r"[\r\n]+", "").alias("url"),
-        F.coalesce(html_col, F.lit("")).alias("html"),
+    given = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
+    rows = numbered(given, "warc-pages").select(
+        "row",
+        "doc.id",
+        F.regexp_replace("doc.url", r"[\r\n]+", "").alias("url"),
+        F.coalesce("doc.html", F.lit("")).alias("html"),
     )
     digest, long_enough = F.sha2("html", 256), F.octet_length("html") >= shared_from
-    first = rows.where(long_enough).groupBy(digest.alias("same")).agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    listed = rows.where(long_enough).select("id", digest.alias("same")).join(first, "same").where("id <> first").select("id", "first")
+    least = F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first")
+    first = rows.where(long_enough).groupBy(digest.alias("same")).agg(least, F.count("*").alias("n")).where("n > 1")
+    listed = rows.where(long_enough).select("row", digest.alias("same")).join(first, "same").where("row <> first.row").select("row", "first")
     revisit = F.col("first").isNotNull()
     body = F.concat(F.lit(HTTP), F.when(revisit, "").otherwise(F.col("html")))
     record = F.concat(
         F.lit(MAGIC),
         _line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        _line("WARC-Record-ID", _record_id("id")),
+        _line("WARC-Record-ID", _record_id("id", "row")),
         _line("WARC-Date", date),
         _line("WARC-Target-URI", F.col("url")),
         _line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), digest)),
-        _line("WARC-Refers-To", _record_id("first")),
+        _line("WARC-Refers-To", _record_id("first.id", "first.row")),
         _line("WARC-Profile", F.when(revisit, PROFILE)),
         _line("Content-Type", "application/http; msgtype=response"),
         _line("Content-Length", F.octet_length(body).cast("string")),
@@ -83,7 +89,7 @@ def write_archives(
         body,
         F.lit(CLOSE[:-1]),  # the writer ends each row with the last line feed
     )
-    rows.join(listed, "id", "left").select(record).write.option("maxRecordsPerFile", rows_per_file).text(path, compression=compression)
+    rows.join(listed, "row", "left").select(record).write.option("maxRecordsPerFile", rows_per_file).text(path, compression=compression)
 
 
 def _candidates(spark: SparkSession, path: str) -> DataFrame:
@@ -179,8 +185,9 @@ def pages_of(records: DataFrame) -> DataFrame:
 
     A revisit takes its size from the response that it refers to.
     """
-    page = lambda name: F.regexp_extract(name, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
-    rows = records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), page("refers_to").alias("refers_to"))
-    revisits = rows.where("record_type = 'revisit'").drop("payload_bytes")
-    sizes = rows.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), "payload_bytes")
-    return rows.where("record_type = 'response'").unionByName(revisits.join(sizes, "refers_to"))
+    page = lambda name: F.regexp_extract(name, r"^<urn:page:(-?\d*):\d+>$", 1).try_cast("long").alias("page_id" if name == "record_id" else name)
+    listed = lambda rows: rows.select(page("record_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), page("refers_to"))
+    responses = records.where("type = 'response'")
+    sizes = responses.select(F.col("record_id").alias("refers_to"), "payload_bytes")
+    revisits = records.where("type = 'revisit'").drop("payload_bytes").join(sizes, "refers_to")
+    return listed(responses).unionByName(listed(revisits))

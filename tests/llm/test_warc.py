@@ -40,6 +40,16 @@ def test_round_trip(spark, scratch, compression):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_repeated_and_null_ids(spark, scratch):
+    page = "p" * 200
+    pages = [(5, "u", page), (5, "u", page), (5, "u", "q" * 150), (7, "u", page), (None, "u", page), (None, "u", "short"), (None, None, None)]
+    write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3), f"{scratch}/odd")
+    got = pages_of(read_archives(spark, f"{scratch}/odd")).select("page_id", "payload_bytes", "record_type", "refers_to").collect()
+    want_rows = [(5, 200, "response", None), (5, 200, "revisit", 5), (5, 150, "response", None), (7, 200, "revisit", 5)]
+    want_rows += [(None, 200, "revisit", 5), (None, 5, "response", None), (None, 0, "response", None)]
+    assert sorted(map(tuple, got), key=repr) == sorted(want_rows, key=repr)
+
+
 def test_empty_table(spark, scratch):
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/none")
     assert pages_of(read_archives(spark, f"{scratch}/none")).count() == 0
