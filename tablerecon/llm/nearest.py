@@ -14,7 +14,8 @@ result is exact.
 
 Components are turned into floor(scale * x). Vectors that are null or have null
 or non-finite components take no part; shorter vectors count as padded with
-zeros. Scores are exact below 2**53. The routing vectors come from a sample of
+zeros. Rows with one id are versions of one vector: none is a hit of a query with
+that id, and each can be a hit of others. Scores are exact below 2**53. The routing vectors come from a sample of
 about ``SAMPLE`` vectors; all vectors are indexed.
 """
 

@@ -37,3 +37,12 @@ def test_few_and_no_vectors(spark):
     none = spark.createDataFrame([], kind)
     assert nearest.top_products(none, none).count() == nearest.top_products(one, one).count() == 0
     assert sorted(map(tuple, nearest.top_products(two, two).collect())) == [(0, 1, 3, -131072), (3, 1, 0, -131072)]
+
+
+def test_repeated_ids(spark):
+    rows = [(0, [1.0, 0.0]), (0, [3.0, 0.0]), (1, [2.0, 0.0]), (1, [2.0, 0.0]), (1, [1.0, 5.0]), (2, [0.5, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = sorted(map(tuple, nearest.top_products(table, table.where("vec_id = 0"), top=3).collect()))
+    first = [(0, 1, 1, 2 << 16), (0, 2, 1, 2 << 16), (0, 3, 1, 1 << 16)]
+    second = [(0, 1, 1, 6 << 16), (0, 2, 1, 6 << 16), (0, 3, 1, 3 << 16)]
+    assert got == sorted(first + second)
