@@ -34,10 +34,7 @@ def latest_changes(changes: DataFrame, key: str = "txn_id") -> DataFrame:
     record per task. Repeated deliveries need no separate pass.
     """
     image = F.struct(*[F.col(c) for c in changes.columns])
-    return changes.groupBy(key).agg(
-        F.max_by(image, F.col(SEQ)).alias("__last"),
-        F.count_distinct(F.col(SEQ)).alias("__changes"),
-    )
+    return changes.groupBy(key).agg(F.max_by(image, F.col(SEQ)).alias("__last"))
 
 
 def fold_latest(latest: DataFrame, key: str = "txn_id") -> DataFrame:
@@ -94,14 +91,18 @@ def late_changes(changes: DataFrame) -> DataFrame:
 
 
 def latest_change_per_key(changes: DataFrame, key: str = "txn_id") -> DataFrame:
-    """Per key: number of distinct changes, and the last change's seq, op and commit time."""
-    latest = latest_changes(changes, key)
-    return latest.select(
-        F.col(key).cast("long").alias(key),
-        F.col("__changes").cast("long").alias("changes"),
-        F.col("__last." + SEQ).alias("last_change_seq"),
-        F.col("__last." + OP).alias("last_op"),
-        F.col("__last." + COMMIT).alias("last_commit_ts"),
+    """Per key: number of distinct changes, and the last change's seq, op and commit time.
+
+    Repeated deliveries are dropped by ``change_seq``, which spreads a key changed
+    very often over all tasks; then each task sends one record per key.
+    """
+    last = lambda name: F.max_by(name, SEQ)
+    return (
+        changes.select(key, *FEED_META)
+        .dropDuplicates([SEQ])
+        .groupBy(key)
+        .agg(F.count("*").alias("changes"), F.max(SEQ).alias("last_change_seq"), last(OP).alias("last_op"), last(COMMIT).alias("last_commit_ts"))
+        .withColumn(key, F.col(key).cast("long"))
     )
 
 

@@ -11,19 +11,18 @@ last applied change; without one, each call starts anew.
 
 from __future__ import annotations
 
-import time
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablerecon.operators import changes as ch
-from tablerecon.operators.rows import sort_columns
 from tablerecon.plans.comparison import Comparison
 from tablerecon.plans.ledger import reconcile_tables
 from tablerecon.session import new_run_dir
 from tablerecon.sources.tables import read_table, table_path
 from tablerecon.streaming.feed import ChangeApplier, stream_changes_per_day, stream_dedup, stream_source
+from tablerecon.streaming.kept import MISSING_KEYS, UNMATCHED_ROWS, VALUE_COUNT_DELTAS, KeptReport, Report
 
 FEED = "migrated_txn_changes"
 TARGET = "migrated_txn"
@@ -71,38 +70,24 @@ def replay_changes_and_reconcile(spark: SparkSession, data_dir: str, state_dir:
     return reconcile_tables(comparison, spark, "replay_changes_and_reconcile")
 
 
-def _streaming_report(spark: SparkSession, data_dir: str, view: str, state_dir: str | None) -> DataFrame:
-    """Apply the feed as a stream and write one report view anew after every micro-batch."""
-    out = state_dir or new_run_dir(spark, f"streaming_{view}")
-    legacy = read_table(spark, data_dir, LEGACY)
-    written: list[str] = []
-
-    def refresh(target: DataFrame, batch_id: int) -> None:
-        # Each refresh writes a new folder; the newest one is current.
-        path = f"{out}/{view}/refresh={time.time_ns():020d}"
-        Comparison(legacy, target, KEY).view(view).write.parquet(path)
-        written.append(path)
-
-    applier = ChangeApplier(spark, read_table(spark, data_dir, TARGET), f"{out}/target", KEY)
-    applier.run(feed_stream(spark, data_dir), refresh)
-    if not written:  # nothing new since the last run
-        refresh(applier.current(), -1)
-    return spark.read.parquet(written[-1])
+def _kept_report(spark: SparkSession, data_dir: str, report: Report, job: str, state_dir: str | None) -> DataFrame:
+    """A report on the legacy ledger and its target, after all changes of the feed."""
+    kept = KeptReport(read_table(spark, data_dir, LEGACY), read_table(spark, data_dir, TARGET), report, state_dir or new_run_dir(spark, job), KEY)
+    kept.run(feed_stream(spark, data_dir))
+    return kept.current()
 
 
 def streaming_value_deltas(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    return _streaming_report(spark, data_dir, "value_count_deltas", state_dir)
+    return _kept_report(spark, data_dir, VALUE_COUNT_DELTAS, "streaming_value_deltas", state_dir)
 
 
 def streaming_unmatched_rows(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The one-sided rows after every change, in key order."""
-    stored = _streaming_report(spark, data_dir, "unmatched_rows", state_dir)
-    side, *columns = stored.columns
-    return stored.orderBy(*sort_columns(columns, [KEY]), side)
+    return _kept_report(spark, data_dir, UNMATCHED_ROWS, "streaming_unmatched_rows", state_dir)
 
 
 def streaming_missing_keys(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    return _streaming_report(spark, data_dir, "missing_keys", state_dir)
+    return _kept_report(spark, data_dir, MISSING_KEYS, "streaming_missing_keys", state_dir)
 
 
 def difference_followup(spark: SparkSession, data_dir: str) -> DataFrame:

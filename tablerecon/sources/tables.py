@@ -31,3 +31,13 @@ def table_exists(spark: SparkSession, data_dir: str, name: str) -> bool:
     except MissingSourceError:
         return False
     return True
+
+
+def stored_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table in a folder that a job fills step by step, or None while nothing is in it."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

@@ -1,4 +1,4 @@
-"""Apply a change feed as a stream, and keep reports current while it runs.
+"""Apply a change feed as a stream.
 
 The merged target is stored as the base table plus, per micro-batch, that
 batch's last change per key (written under its batch id, overwritten if the
@@ -11,12 +11,12 @@ over the whole feed.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablerecon.operators import changes as ch
+from tablerecon.sources.tables import stored_or_none
 
 
 def as_stream_path(path: str) -> str:
@@ -39,8 +39,19 @@ def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger:
     return reader.parquet(as_stream_path(path))
 
 
-def _run(query_builder, checkpoint: str) -> None:
-    query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+#: Keeps the state of a stream on the executors' disks, so that it may outgrow their memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def run_to_end(query_builder, checkpoint: str) -> None:
+    """Run a stream over all that its source has now. Its state store is set for this query alone."""
+    conf, name = SparkSession.active().conf, "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(name)
+    conf.set(name, STATE_STORE)
+    try:  # a query takes its settings when it starts
+        query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        conf.set(name, before)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -50,8 +61,7 @@ class ChangeApplier:
     """Stores a target table plus the changes applied to it, by micro-batch.
 
     ``state_dir`` holds ``latest/batch=<id>`` (last change per key of each
-    micro-batch) and the stream checkpoint. ``on_batch`` (optional) is called
-    after each micro-batch with the current target, to keep reports current.
+    micro-batch) and the stream checkpoint.
     """
 
     def __init__(self, spark: SparkSession, base: DataFrame, state_dir: str, key: str = "txn_id") -> None:
@@ -70,22 +80,12 @@ class ChangeApplier:
         latest = ch.latest_changes(batch, self.key).select(self.key, "__last")
         latest.write.mode("append").parquet(f"{self.latest_dir}/batch={batch_id}")
 
-    def run(self, feed: DataFrame, on_batch: Callable[[DataFrame, int], None] | None = None) -> None:
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            self._write_batch(batch, batch_id)
-            if on_batch is not None:
-                on_batch(self.current(), batch_id)
-
-        _run(feed.writeStream.foreachBatch(handle), f"{self.state_dir}/checkpoint")
+    def run(self, feed: DataFrame) -> None:
+        run_to_end(feed.writeStream.foreachBatch(self._write_batch), f"{self.state_dir}/checkpoint")
 
     def latest(self) -> DataFrame | None:
-        try:
-            stored = self.spark.read.parquet(self.latest_dir)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
-            raise
-        return ch.fold_latest(stored.drop("batch"), self.key)
+        stored = stored_or_none(self.spark, self.latest_dir)
+        return None if stored is None else ch.fold_latest(stored.drop("batch"), self.key)
 
     def current(self) -> DataFrame:
         """The target as it stands after every applied micro-batch."""
@@ -104,7 +104,7 @@ class ChangeApplier:
 def stream_dedup(spark: SparkSession, feed: DataFrame, out_dir: str) -> DataFrame:
     """Each change_seq once, written by an exactly-once file sink; late commits kept."""
     deduped = feed.dropDuplicates([ch.SEQ])
-    _run(deduped.writeStream.format("parquet").option("path", f"{out_dir}/data"), f"{out_dir}/checkpoint")
+    run_to_end(deduped.writeStream.format("parquet").option("path", f"{out_dir}/data"), f"{out_dir}/checkpoint")
     return spark.read.parquet(f"{out_dir}/data")
 
 
@@ -125,7 +125,7 @@ def stream_changes_per_day(spark: SparkSession, feed: DataFrame, out_dir: str) -
         # Complete results per micro-batch, each in its own folder.
         batch.write.mode("append").parquet(f"{out_dir}/result/batch={batch_id:09d}")
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(snapshot), f"{out_dir}/checkpoint")
+    run_to_end(counts.writeStream.outputMode("complete").foreachBatch(snapshot), f"{out_dir}/checkpoint")
     results = spark.read.parquet(f"{out_dir}/result")
     newest = results.agg(F.max("batch").alias("__b"))
     return results.join(newest, results["batch"] == newest["__b"], "left_semi").drop("batch").distinct()
