@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablerecon.functions.canonical import canonical_column, canonical_select
 from tablerecon.functions.frames import literal_frame
-from tablerecon.operators.align import DATASOURCE, LEFT_LABEL, RIGHT_LABEL, SIDE, tagged_union
+from tablerecon.operators.align import DATASOURCE, LEFT_LABEL, RIGHT_LABEL
 from tablerecon.operators.distribution import COLUMN_INDEX, unpivot
 from tablerecon.plans.comparison import Comparison
 from tablerecon.plans.ledger import reconcile_tables
@@ -142,11 +142,6 @@ def greedy_pairs(candidates: DataFrame) -> DataFrame:
     return literal_frame(candidates.sparkSession, chosen, "left_column string, right_column string, jaccard double")
 
 
-def account_side_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    comparison = account_comparison(spark, data_dir)
-    return tagged_union(comparison.pair, comparison.common).drop(SIDE)
-
-
 def broken_account_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts with postings on a side whose account master lacks them.
 

@@ -185,14 +185,3 @@ def csv_cells(headers: DataFrame, records: DataFrame) -> DataFrame:
             )
         ),
     )
-
-
-def file_as_table(headers: DataFrame, records: DataFrame, file_id: int) -> DataFrame:
-    """One parsed file as an ordinary DataFrame of canonical text columns."""
-    names = headers.where(F.col("file_id") == file_id).select("names").first()
-    if names is None:
-        raise LookupError(f"no such file: {file_id}")
-    cols = names["names"]
-    return records.where(F.col("file_id") == file_id).select(
-        *[F.element_at(F.col("values"), i + 1).alias(n) for i, n in enumerate(cols)]
-    )

@@ -57,18 +57,6 @@ def export_view(view: DataFrame, name: str, directory: str, stamp: str | None =
     return path
 
 
-def export_all(views: dict[str, DataFrame], directory: str, stamp: str | None = None) -> list[tuple[str, int]]:
-    """Write every non-empty view under one shared timestamp; return (view, rows)."""
-    stamp = stamp or export_stamp()
-    manifest = []
-    for name, view in views.items():
-        if view.isEmpty():
-            continue
-        path = export_view(view, name, directory, stamp, check_empty=False)
-        manifest.append((name, path))
-    return manifest
-
-
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported view back, in its written order, with ``line_no`` from 1.
 
