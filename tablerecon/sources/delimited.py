@@ -22,7 +22,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tablerecon.functions.canonical import double_text, strip_text
 from tablerecon.functions.names import dedupe_header_expr, normalize_names_expr
