@@ -176,3 +176,8 @@ def canonical_select(df: DataFrame, names: list[str] | None = None) -> DataFrame
     out_names = names if names is not None else [f.name for f in fields]
     positional = df.toDF(*[f"__c{i}" for i in range(len(fields))])
     return positional.select(*[canonical_column(f"__c{i}", f.dataType).alias(out_names[i]) for i, f in enumerate(fields)])
+
+
+def exact_amount(text: Column | str) -> Column:
+    """Canonical text as an amount with six decimals, halves rounded up; null where it is no finite number."""
+    return F.nullif(text, F.lit("")).try_cast("decimal(38,6)")

@@ -49,9 +49,12 @@ def apply_latest(base: DataFrame, latest: DataFrame, key: str = "txn_id") -> Dat
     A row from a change has ``load_batch`` NULL and ``loaded_at`` equal to the
     change's commit time.
     """
-    columns = base.columns
-    untouched = base.join(latest.select(key), key, "left_anti")
-    images = latest.where(F.col("__last." + OP) != "D").select(
+    return base.join(latest.select(key), key, "left_anti").unionByName(last_images(base, latest))
+
+
+def last_images(base: DataFrame, latest: DataFrame) -> DataFrame:
+    """The rows that the changes leave in ``base``, with its columns and types."""
+    return latest.where(F.col("__last." + OP) != "D").select(
         *[
             (
                 F.lit(None).cast(base.schema[c].dataType)
@@ -60,10 +63,9 @@ def apply_latest(base: DataFrame, latest: DataFrame, key: str = "txn_id") -> Dat
                 if c == "loaded_at"
                 else F.col("__last." + c).cast(base.schema[c].dataType)
             ).alias(c)
-            for c in columns
+            for c in base.columns
         ]
     )
-    return untouched.unionByName(images)
 
 
 def apply_change_feed(base: DataFrame, changes: DataFrame, key: str = "txn_id") -> DataFrame:

@@ -291,20 +291,29 @@ def duplicate_key_check(pair: PreparedPair, keys: list[str]) -> DataFrame:
     )
 
 
-def repairs(pair: PreparedPair, keys: list[str]) -> DataFrame:
-    """The changes that turn the right side into the left one, over the common columns.
+def outer_pairs(pair: PreparedPair, keys: list[str], columns: list[str]) -> DataFrame:
+    """Every row of either side by key and rank, with or without a partner.
 
-    ``op`` is U for a pair that differs (with the left values), I for a left row
-    without partner, D for a right row without partner (with its own values).
+    ``__l`` and ``__r`` hold the values of ``columns`` on each side, and null where
+    that side has no row of this rank.
     """
-    values = F.struct(*pair.common)
+    values = F.struct(*columns)
     sides = [
         ranked.groupBy(*keys, PAIR_RANK).agg(
             F.max(F.when(F.col(SIDE) == 1, values)).alias("__l"), F.max(F.when(F.col(SIDE) == 2, values)).alias("__r")
         )
         for ranked in ranked_rows(pair, keys)
     ]
-    changed = reduce(DataFrame.unionByName, sides).where(~F.col("__l").eqNullSafe(F.col("__r")))
+    return reduce(DataFrame.unionByName, sides)
+
+
+def repairs(pair: PreparedPair, keys: list[str]) -> DataFrame:
+    """The changes that turn the right side into the left one, over the common columns.
+
+    ``op`` is U for a pair that differs (with the left values), I for a left row
+    without partner, D for a right row without partner (with its own values).
+    """
+    changed = outer_pairs(pair, keys, pair.common).where(~F.col("__l").eqNullSafe(F.col("__r")))
     op = F.when(F.col("__r").isNull(), "I").when(F.col("__l").isNull(), "D").otherwise("U")
     named = changed.select(op.alias("op"), PAIR_RANK, F.coalesce("__l", "__r").alias("__row"))
     rest = [c for c in pair.common if c not in keys]

@@ -14,7 +14,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablerecon.functions.canonical import canonical_column, canonical_select
+from tablerecon.functions.canonical import canonical_column, canonical_select, exact_amount
 from tablerecon.functions.frames import literal_frame
 from tablerecon.operators.align import DATASOURCE, LEFT_LABEL, RIGHT_LABEL
 from tablerecon.operators.distribution import COLUMN_INDEX, unpivot
@@ -168,6 +168,13 @@ def broken_account_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return sides.where((F.col("postings") > 0) & ~F.col("known")).drop("known")
 
 
+def _legacy_postings(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    """Account, day and exact amount of every legacy posting; the amount is null where it is no number."""
+    ledger = read_table(spark, data_dir, "legacy_txn")
+    text = {f.name: canonical_column(f.name, f.dataType) for f in ledger.schema if f.name in ("account_no", "amount")}
+    return ledger.select(*more, text["account_no"].alias("account_no"), F.col("posting_date").alias("balance_date"), exact_amount(text["amount"]).alias("amount"))
+
+
 def account_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance of every account by its legacy postings and as reported, on each day that has either.
 
@@ -175,12 +182,7 @@ def account_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     the running balance of an account goes over days, however many postings it has.
     """
     money = "decimal(38,6)"
-    postings = canonical_select(read_table(spark, data_dir, "legacy_txn").select("account_no", "posting_date", "amount"))
-    postings = postings.select(
-        "account_no",
-        F.col("posting_date").cast("date").alias("balance_date"),
-        F.when(F.col("amount") != "", F.col("amount")).try_cast(money).alias("amount"),
-    )
+    postings = _legacy_postings(spark, data_dir)
     reports = read_table(spark, data_dir, "migrated_balance")
     reports = reports.select(
         canonical_column("account_no", reports.schema["account_no"].dataType).alias("account_no"), "balance_date", F.struct("reported_at", "closing_balance").alias("report")
@@ -196,3 +198,37 @@ def account_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     balances = days.select("account_no", "balance_date", legacy.alias("legacy_balance"), reported.alias("migrated_balance"))
     delta = F.col("legacy_balance") - F.coalesce("migrated_balance", F.lit(0).cast(money))
     return balances.withColumn("delta", delta.cast(money))
+
+
+def trace_balance_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each account's reported balance went off, by how much and how long, and the postings that explain it.
+
+    A break is a run of days with the same difference. ``step`` is what the
+    difference changed by when the break began; a legacy posting of that day with
+    just this amount is probably the one that the new platform left out.
+    """
+    by_day = Window.partitionBy("account_no").orderBy("balance_date")
+    days = account_daily_balances(spark, data_dir).select(
+        "account_no",
+        "balance_date",
+        "delta",
+        (F.col("delta") - F.coalesce(F.lag("delta").over(by_day), F.lit(0).cast("decimal(38,6)"))).alias("step"),
+        F.lead("balance_date").over(by_day).isNull().alias("is_last"),
+    )
+    run = F.count_if(F.col("step") != 0).over(by_day.rowsBetween(Window.unboundedPreceding, 0))
+    breaks = (
+        days.withColumn("run", run)
+        .where("delta <> 0")
+        .groupBy("account_no", "run")
+        .agg(
+            F.min("balance_date").alias("first_day"),
+            F.max("balance_date").alias("last_day"),
+            F.max("delta").alias("delta"),
+            F.min_by("step", "balance_date").alias("step"),
+            F.max("is_last").alias("is_open"),
+        )
+        .drop("run")
+    )
+    postings = _legacy_postings(spark, data_dir, "txn_id").withColumnsRenamed({"balance_date": "first_day", "amount": "step"})
+    explained = breaks.join(postings, ["account_no", "first_day", "step"], "left")
+    return explained.groupBy("account_no", "first_day", "last_day", "delta", "step", "is_open").agg(F.sort_array(F.collect_set("txn_id")).alias("txn_ids"))

@@ -16,10 +16,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablerecon.functions.canonical import canonical_select
 from tablerecon.operators import changes as ch
+from tablerecon.operators.merge import three_way_merge
 from tablerecon.plans.comparison import Comparison
 from tablerecon.plans.ledger import reconcile_tables
-from tablerecon.session import new_run_dir
+from tablerecon.session import new_run_dir, written
 from tablerecon.sources.tables import read_table, table_path
 from tablerecon.streaming.feed import ChangeApplier, stream_changes_per_day, stream_dedup, stream_source
 from tablerecon.streaming.kept import MISSING_KEYS, UNMATCHED_ROWS, VALUE_COUNT_DELTAS, KeptReport, Report
@@ -110,3 +112,18 @@ def difference_followup(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = copies.groupBy(KEY).agg(one_sided("_before").alias("rows_before"), one_sided("_after").alias("rows_after"))
     outcome = F.when(F.col("rows_after") == 0, "resolved").when(F.col("rows_before") == 0, "new").otherwise("open")
     return counts.where("rows_before + rows_after > 0").withColumn("outcome", outcome)
+
+
+def merge_ledger_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger as it stands today, without the migration's errors but with all that changed since.
+
+    The legacy ledger says what was meant, the ledger as loaded what the migration
+    made of it, and the change feed what the new platform did afterwards. The
+    corrected ledger is stored as a new table, then returned.
+    """
+    legacy, loaded = read_table(spark, data_dir, LEGACY), read_table(spark, data_dir, TARGET)
+    latest = written(ch.latest_changes(read_table(spark, data_dir, FEED), KEY), "latest_changes")
+    before, after = Comparison(legacy, loaded, KEY), Comparison(legacy, ch.last_images(loaded, latest), KEY)
+    touched = canonical_select(latest.select(KEY))
+    merged = three_way_merge(before.pair.left, before.pair.right, after.pair.right, touched, KEY, before.common)
+    return written(merged, "merge_ledger_corrections")

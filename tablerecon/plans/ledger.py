@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tablerecon.functions.frames import literal_frame
-from tablerecon.functions.canonical import canonical_column, canonical_select
+from tablerecon.functions.canonical import canonical_column, canonical_select, exact_amount
 from tablerecon.functions.names import normalize_names
 from tablerecon.operators import keyed, rows, views
 from tablerecon.operators.align import LEFT_LABEL, RIGHT_LABEL, SIDE, tagged_union
 from tablerecon.operators.distribution import value_counts as count_values
+from tablerecon.operators.hotspots import hotspots
 from tablerecon.plans.comparison import Comparison, sampled_compare
 from tablerecon.session import new_run_dir
 from tablerecon.sources.limited import limited_scan
@@ -301,7 +302,7 @@ def daily_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per posting date: row counts and exact amount totals of both sides, and differences."""
     comparison = ledger_comparison(spark, data_dir)
     both = tagged_union(comparison.pair, ["posting_date", "amount"])
-    amount = F.when(F.col("amount") != "", F.col("amount")).try_cast("decimal(38,6)")
+    amount = exact_amount("amount")
     zero = F.lit(0).cast("decimal(38,6)")
     totals = both.groupBy("posting_date").agg(
         F.count_if(F.col(SIDE) == 1).cast("long").alias("legacy_rows"),
@@ -334,6 +335,36 @@ def changed_pairs_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def difference_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The column values, alone or two together, under which migrated postings differ unusually often."""
+    comparison = ledger_comparison(spark, data_dir)
+    return hotspots(comparison.aligned_pairs(), comparison.non_key)
+
+
+def explain_amount_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account, the money by which the ledgers differ: missing, extra, moved and changed postings.
+
+    The amounts of an account add up to its legacy total minus its migrated one.
+    Each task adds up its own pairs first, so an account with very many postings is no burden.
+    """
+    comparison = ledger_comparison(spark, data_dir)
+    pairs = keyed.outer_pairs(comparison.pair, comparison.keys, ["account_no", "amount"])
+    amount = lambda side: F.coalesce(exact_amount(F.col(side)["amount"]), F.lit(0).cast("decimal(38,6)"))
+    pairs = pairs.select("__l", "__r", amount("__l").alias("l_amount"), amount("__r").alias("r_amount"))
+
+    def share(side: str, cause: str, money: str) -> F.Column:
+        return F.struct(F.col(side)["account_no"].alias("account_no"), F.lit(cause).alias("cause"), F.expr(money).cast("decimal(38,6)").alias("amount"))
+
+    shares = (
+        F.when(F.col("__r").isNull(), F.array(share("__l", "missing", "l_amount")))
+        .when(F.col("__l").isNull(), F.array(share("__r", "extra", "-r_amount")))
+        .when(F.col("__l.account_no") != F.col("__r.account_no"), F.array(share("__l", "moved", "l_amount"), share("__r", "moved", "-r_amount")))
+        .when(F.col("l_amount") != F.col("r_amount"), F.array(share("__l", "changed", "l_amount - r_amount")))
+    )
+    totals = pairs.select(F.inline(shares)).groupBy("account_no", "cause")
+    return totals.agg(F.count("*").alias("postings"), F.sum("amount").cast("decimal(38,6)").alias("amount"))
+
+
 def unkeyed_row_pairing(spark: SparkSession, data_dir: str, min_score: int = 10) -> DataFrame:
     """Pair one-sided ledger rows that share at least ``min_score`` of the common columns."""
     from tablerecon.operators.pairing import candidate_pairs, greedy_match
