@@ -1,15 +1,17 @@
 """Ordered row limits: the first N rows of a side in a stated order.
 
 "First N rows" is undefined on a distributed table, so every limit here names
-its order. The limit runs as a top-N (each task keeps its N best rows before
-one final merge of at most N rows per task), and the reported count of the
-limited side is min(N, full count), the full count being a metadata-cheap
-aggregate.
+its order. A plain top-N sends N rows of every task to one last task. So the place
+where the first N rows end is narrowed down before: a bound is taken from a
+sample of the rows, and the rows up to it are counted. Few more than N
+rows are sorted in the end, however many tasks read the table. The reported count of
+the limited side is min(N, full count).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil, sqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,9 @@ from pyspark.sql import functions as F
 from tablerecon.functions.canonical import canonical_column
 from tablerecon.functions.names import normalize_names, parse_key_text
 
+#: Rows in a sample, about, and how many times the limit may be sorted in the end.
+SAMPLE, SPARE = 10_000, 4
+
 
 def canonical_order(
     df: DataFrame, keys: str | Sequence[str] | None = None, columns: Sequence[str] | None = None
@@ -37,6 +42,31 @@ def common_names(left: DataFrame, right: DataFrame) -> list[str]:
     return [n for n in normalize_names(left.columns) if n in in_right]
 
 
+def _up_to_bound(df: DataFrame, order: list[Column], limit: int) -> DataFrame:
+    """The rows of ``df`` up to some row in ``order``: at least ``limit``, and not many more.
+
+    Rows that are equal in everything can't be told apart, so all copies of the last one stay.
+    """
+    key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)])
+    rows, count = df, df.count()
+    while count > SPARE * limit:
+        place = SAMPLE * limit / count
+        sample = rows.sample(min(1.0, SAMPLE / count), seed=count).select(key.alias("key"))
+        last = sample.orderBy("key").limit(ceil(place + 5 * sqrt(place) + 10)).agg(F.max("key").alias("key"))
+        types, bound = last.schema["key"].dataType, last.first()["key"]
+        if bound is None:
+            break
+        values = [F.lit(v).cast(t.dataType) for v, t in zip(bound, types)]
+        # The first column alone rules out most rows, already while files are read.
+        first = (order[0] <= values[0]) | order[0].isNull()
+        fewer = df.where(first & (key <= F.struct(*[v.alias(t.name) for v, t in zip(values, types)])))
+        left = fewer.count()
+        if not limit <= left < count:
+            break
+        rows, count = fewer, left
+    return rows
+
+
 def first_rows(
     df: DataFrame,
     row_limit: int | None,
@@ -51,7 +81,8 @@ def first_rows(
         return df
     order = order if order is not None else canonical_order(df, keys)
     whole_row = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))
-    return df.orderBy(*order, whole_row).limit(int(row_limit))
+    order = [*order, whole_row]
+    return _up_to_bound(df, order, int(row_limit)).orderBy(*order).limit(int(row_limit))
 
 
 def limited_scan(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tablerecon.sources import limited
 from tablerecon.sources.bigquery import bigquery_options
 from tablerecon.sources.jdbc import DIALECTS, EmptyQueryError, count_query, jdbc_options
 from tablerecon.sources.limited import first_rows, limited_scan
@@ -46,3 +47,16 @@ def test_sampled_sides_break_ties_alike(spark):
     left = spark.createDataFrame([(1, "a", "z"), (1, "b", "y")], "id long, p string, q string")
     right = left.select("id", "q", "p")
     assert sampled_compare(left, right, 1, "id").unmatched_rows().count() == 0
+
+
+@pytest.mark.parametrize("limit", [1, 7, 40, 5000])
+def test_first_rows_with_a_sampled_bound(spark, monkeypatch, limit):
+    """Small samples, so that several bounds are needed; with nulls, ties and a row that is a third of all."""
+    monkeypatch.setattr(limited, "SAMPLE", 60)
+    rows = [(k * 7919 % 1000 if k % 50 else None, f"v{k % 3}") for k in range(2000)] + [(500, "copy")] * 1000
+    df = spark.createDataFrame(rows, "id bigint, v string").repartition(6)
+    want = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1]))[:limit]
+    order = [df["id"], df["v"]]
+    assert [tuple(r) for r in first_rows(df, limit, order=order).collect()] == want
+    narrowed = limited._up_to_bound(df, order, limit).count()
+    assert limit <= narrowed < 3000 or limit >= 3000
