@@ -1,8 +1,9 @@
 """Find the licence of every file: its own notice, or that of the nearest directory above.
 
 Licence files, and the comment block that other files begin with, are compared
-as wholes with the full texts of known licences, by the cosine of how often they
-have each run of three words. Where that finds nothing, sentences that speak of a
+as wholes with the full texts of known licences, by the cosine of TF-IDF vectors
+over runs of three words. Runs that many licences share weigh little; how many do is
+counted over the known texts, so a text scores the same in every corpus. Where that finds nothing, sentences that speak of a
 licence are compared with the notices of known licences by the cosine of TF-IDF
 vectors; how common a term is comes from all such sentences of the corpus.
 Sentences may be wrapped over lines, with or without comment marks, and a line is
@@ -106,11 +107,11 @@ def _vectors(sentences: DataFrame, rarity: DataFrame) -> DataFrame:
 
 
 def _runs(texts: DataFrame) -> DataFrame:
-    """(key, term, weight) of texts (key, text), each of length 1; terms are runs of three words."""
+    """(key, term, n) of texts (key, text): how often each has each run of three words."""
     words = texts.select("key", _terms("text").alias("words"))
     later = lambda n: F.slice("words", n + 1, 1 << 30)
     runs = words.select("key", F.explode(F.arrays_zip(F.col("words").alias("a"), later(1).alias("b"), later(2).alias("c"))).alias("run"))
-    return _unit(runs.groupBy("key", F.xxhash64("run").alias("term")).agg(F.count("*").cast("double").alias("weight")))
+    return runs.groupBy("key", F.xxhash64("run").alias("term")).agg(F.count("*").alias("n"))
 
 
 def _best(vectors: DataFrame, known: DataFrame, least: float) -> DataFrame:
@@ -125,7 +126,15 @@ def full_texts(texts: DataFrame) -> DataFrame:
     folder = package_files("tablerecon.llm") / "license_texts"
     rows = sorted((f.name.removesuffix(".txt"), f.read_text(encoding="utf-8")) for f in folder.iterdir() if f.name.endswith(".txt"))
     known = _runs(texts.sparkSession.createDataFrame(rows, "key string, text string"))
-    return _best(_runs(texts), known.select(F.col("key").alias("notice"), F.col("key").alias("license"), "term", F.col("weight").alias("other")), SAME)
+    rarity_of = lambda used: F.log((1 + F.lit(len(rows))) / (1 + used)) + 1
+    rarity = F.broadcast(known.groupBy("term").agg(rarity_of(F.count("*")).alias("rarity")))  # only the known texts' runs
+
+    def vectors(runs: DataFrame) -> DataFrame:
+        weight = F.col("n") * F.coalesce("rarity", rarity_of(F.lit(0)))
+        return _unit(runs.join(rarity, "term", "left").select("key", "term", weight.alias("weight")))
+
+    theirs = vectors(known).select(F.col("key").alias("notice"), F.col("key").alias("license"), "term", F.col("weight").alias("other"))
+    return _best(vectors(_runs(texts)), theirs, SAME)
 
 
 def notices(sentences: DataFrame) -> DataFrame:

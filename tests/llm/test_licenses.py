@@ -1,9 +1,13 @@
 """Licences of files in a small tree, each worked out by hand."""
 
 import re
+from collections import Counter
+from math import log, sqrt
 from pathlib import Path
 from textwrap import fill, indent
 
+import pytest
+
 from tablerecon.llm import licenses
 from tablerecon.llm.licenses import NOTICES, file_licenses
 
@@ -83,3 +87,27 @@ def test_full_texts(spark):
         files += [(f"{license_}/LICENSE", wrapped), (f"{license_}/in/code.c", "int main;"), (f"{license_}-code/a.py", indent(text, "# ", lambda line: True) + "\nimport os\n")]
         want += [license_] * 3
     assert len(texts) > 20 and found(spark, files) == want
+
+
+def test_scores_of_full_texts(spark):
+    """Against TF-IDF cosines in plain Python, for texts that lack parts of a licence or have more than it."""
+    known = {p.stem: p.read_text() for p in (Path(licenses.__file__).parent / "license_texts").glob("*.txt")}
+
+    def runs(text):
+        plain = re.sub(r"(?<=[0-9])\.0(?!\.?[0-9])", "", re.sub(r"v\.?\s*(?=[0-9])", " ", text.lower()))
+        words = re.findall(r"[a-z0-9]+(?:\.[0-9]+)*", plain)
+        return Counter(zip(words, words[1:] + [None], words[2:] + [None, None]))
+
+    terms = {k: runs(t) for k, t in known.items()}
+    used = Counter(t for n in terms.values() for t in n)
+    weigh = lambda n: {t: c * (log((1 + len(known)) / (1 + used[t])) + 1) for t, c in n.items()}
+    length = lambda v: sqrt(sum(x * x for x in v.values()))
+    cosine = lambda a, b: sum(x * b.get(t, 0) for t, x in a.items()) / length(a) / length(b)
+    texts = {"part": known["MIT"][: len(known["MIT"]) * 3 // 4], "more": known["ISC"] + " one two three four", "half": known["GPL-2.0"][:4000], "none": "the license of a word", "gnu": known["LGPL-2.1"][500:]}
+    want = {}
+    for k, t in texts.items():
+        score, best = max((cosine(weigh(runs(t)), weigh(n)), name) for name, n in terms.items())
+        if score >= licenses.SAME:
+            want[k] = (best, pytest.approx(score))
+    got = licenses.full_texts(spark.createDataFrame(list(texts.items()), "key string, text string")).collect()
+    assert {r["key"]: (r["license"], r["score"]) for r in got} == want and {"part", "gnu"} <= set(want)
