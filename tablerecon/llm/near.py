@@ -19,7 +19,9 @@ meet there often enough are compared on their full sets:
 
 Texts with equal sets are one document throughout. Groups are the connected
 components of the links. Null texts and texts without words link with nothing.
-Ids must be unique.
+Rows with null or repeated ids are texts of their own: ``near_groups`` gives every
+row a key, by which ``near_rows`` finds the groups. One row of each group is
+kept, that with the smallest id; a null id is kept only where the group has no other.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ from pyspark.sql import functions as F
 
 from tablerecon.llm.components import merged
 from tablerecon.llm.rolling import mix, running_hash, span_hash
-from tablerecon.llm.stored import stored
+from tablerecon.llm.stored import numbered, stored
 
 COORDINATES = 64
 #: Chance with which a pair of just the asked similarity may agree in too few coordinates.
@@ -129,7 +131,21 @@ def _rarest(known: DataFrame, percent: int) -> DataFrame:
 
 def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, similarity: float = 0.8) -> DataFrame:
     """For every row: ``id_col``, n_shingles, component_id (smallest id of its group) and kept."""
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    rows = numbered(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), "near-rows")
+    groups = near_rows(rows.select("row", "doc.text"), words, similarity).join(rows.select("row", "doc.id"), "row")
+    groups = stored(groups, "near-groups")
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("first")
+    # Most groups are one row, which is its own first.
+    shared = groups.groupBy("group").agg(F.count("*").alias("n"), first).where("n > 1").drop("n")
+    first = F.coalesce("first", F.struct(F.col("id").isNull().alias("unnamed"), "id", "row"))
+    return groups.join(shared, "group", "left").select(
+        F.col("id").alias(id_col), "n_shingles", first["id"].alias("component_id"), (first["row"] == F.col("row")).alias("kept")
+    )
+
+
+def near_rows(texts: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
+    """(row, n_shingles, group) for ``texts`` (row, text), whose rows have unique keys; group is the smallest key of it."""
+    texts = texts.select(F.col("row").alias("id"), "text")
     sketches = stored(texts.mapInArrow(_sketch(words), "id long, n_shingles long, name binary, signature array<long>"), "near-sketches")
     classes = sketches.where("n_shingles > 0").groupBy("name").agg(F.min("id").alias("first"))
     singles = sketches.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
@@ -176,11 +192,10 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     lowest = labels.groupBy("label").agg(F.min("id").alias("component_id"))
     named = labels.join(lowest, "label").select(F.col("id").alias("first"), "component_id")
     groups = classes.join(named, "first", "left").select("name", F.coalesce("component_id", "first").alias("component_id"))
-    component = F.coalesce("component_id", "id")
     return (
         sketches.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("name")).alias("name"))
         .join(groups, "name", "left")
-        .select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept"))
+        .select(F.col("id").alias("row"), "n_shingles", F.coalesce("component_id", "id").alias("group"))
     )
 
 

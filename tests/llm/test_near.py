@@ -47,3 +47,11 @@ def test_groups_equal_all_pairs(spark, seed, words):
 def test_least_agreements_and_empty_table(spark):
     assert 34 <= least_agreements(0.8) <= 40 and least_agreements(1.0) == 64
     assert near_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_null_and_repeated_ids(spark):
+    rows = [(None, "one two three"), (7, "One two three"), (7, "one two three"), (7, "four"), (None, "five six"), (None, "five six"), (None, None), (3, ""), (3, "")]
+    docs = spark.createDataFrame([(k, t, 1) for k, t in rows], "doc_id long, text string, row long").repartition(3)
+    got = sorted((tuple(r) for r in near_groups(docs).collect()), key=repr)
+    want = [(7, 1, 7, True), (7, 1, 7, True), (7, 1, 7, False), (None, 1, 7, False), (None, 1, None, True), (None, 1, None, False), (None, 0, None, True), (3, 0, 3, True), (3, 0, 3, True)]
+    assert got == sorted(want, key=repr)
