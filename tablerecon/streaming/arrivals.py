@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablerecon.plans.extracts import ParsedExtracts
-from tablerecon.streaming.feed import _run
+from tablerecon.streaming.feed import run_to_end
 
 
 class ArrivalReconciler:
@@ -53,7 +53,7 @@ class ArrivalReconciler:
         summary.write.mode("append").parquet(f"{self.state_dir}/reported/batch={batch_id}")
 
     def run(self, manifest_stream: DataFrame) -> None:
-        _run(manifest_stream.writeStream.foreachBatch(self.handle), f"{self.state_dir}/checkpoint")
+        run_to_end(manifest_stream.writeStream.foreachBatch(self.handle), f"{self.state_dir}/checkpoint")
 
     def reported(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.state_dir}/reported").drop("batch").distinct()

@@ -50,6 +50,21 @@ def test_every_view_of_extract_pairs(spark, extract_dir):
     ]
 
 
+def test_extract_pairs_are_reported_once_when_both_files_are_there(spark, extract_dir):
+    manifest = "file_id bigint, pair_id bigint, side string, dataset string, delimiter string"
+    first = (7, "txn", 3, 3, 3, 0, 0, 4)
+    arrive = lambda: sorted_rows(extracts.extract_arrival_reconcile(spark, extract_dir, f"{extract_dir}/state"))
+    assert arrive() == [first]
+    # Made-up records of a second pair, whose files come one after the other.
+    lines = [(f, i, line) for f in (3, 4) for i, line in enumerate(["txn id|amount", "1|5", f"2|{f}"], 1)]
+    save(spark, extract_dir, "extract_lines", lines, "file_id bigint, line_no bigint, line string")
+    save(spark, extract_dir, "extract_files", [(3, 8, "source", "txn", "|")], manifest)
+    assert arrive() == [first]
+    save(spark, extract_dir, "extract_files", [(4, 8, "target", "txn", "|")], manifest)
+    assert arrive() == [first, (8, "txn", 2, 2, 2, 0, 0, 2)]
+    assert arrive() == sorted_rows(extracts.reconcile_extract_pairs(spark, extract_dir))
+
+
 def test_failing_profile_does_not_stop_others(spark, extract_dir, monkeypatch):
     schema = "profile_id bigint, key_text string, left_kind string, left_ref string, right_kind string, right_ref string, row_limit int, low_memory boolean, timeout_minutes int"
     saved = [(n, "txn id", "extract", "txn", "extract", "txn", 0, False, 0) for n in (1, 2, 2)]
