@@ -26,22 +26,21 @@ def export_unmatched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_ledger_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every non-empty ledger report view under one timestamp; return the manifest.
 
-    The shared intermediates are stored first (see ``Comparison.write``), so
-    each exported view is recomputed from stored data, in its own order.
+    The report is stored first (see ``Comparison.write``). It tells how many rows
+    each view has, and what differs is sorted once more, into the view's own order.
     """
     comparison = ledger_comparison(spark, data_dir)
     out = new_run_dir(spark, "export_ledger_views")
-    comparison.write(f"{out}/stored")
+    paths = comparison.write(f"{out}/stored")
     stamp = export_stamp()
     manifest = []
     for name in VIEW_NAMES:
         if name == "summary":
             continue
-        view = comparison.view(name)
-        if view.isEmpty():
-            continue
-        export_view(view, name, f"{out}/export", stamp, check_empty=False)
-        manifest.append((name, view.count()))
+        count = spark.read.parquet(paths[name]).count()
+        if count:
+            export_view(comparison.view(name), name, f"{out}/export", stamp, check_empty=False)
+            manifest.append((name, count))
     return literal_frame(spark, manifest, "view string, rows bigint")
 
 

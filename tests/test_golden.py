@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablerecon import Comparison
@@ -200,3 +201,20 @@ def test_one_sided_rows_are_found_digest_first(spark, monkeypatch, marks):
     assert c.summary().first()["unmatched_rows"] == 2 * changed + 6
     if marks > 1 << 15:
         assert some.count() < 2 * changed + 6 + 60
+
+
+@pytest.mark.parametrize("keys", ["k", None])
+def test_report_stores_what_differs_and_has_every_view(spark, scratch, keys):
+    # Made-up rows: changed ones, ids on one side only, and copies that shift the pairing of a repeated id.
+    left = spark.range(3000).selectExpr("id as k", "id % 3 as g", "concat('v', id) as v", "'same' as w")
+    right = left.where("k > 9").withColumn("v", F.expr("if(k % 100 = 0, concat(v, '!'), v)"))
+    one = lambda *vs: spark.createDataFrame([(77, 2, v, "same") for v in vs], "k bigint, g bigint, v string, w string")
+    left, right = left.unionByName(one("a", "a", "b")), right.unionByName(one("a", "b"))
+    lazy, kept = Comparison(left, right, keys), Comparison(left, right, keys)
+    paths = kept.write(f"{scratch}/report")
+    for name, path in paths.items():
+        want = rows(lazy.view(name))
+        assert sorted(rows(spark.read.parquet(path))) == sorted(want), name
+        if name in ("unmatched_rows", "row_differences", "column_value_diffs", "findings"):
+            assert rows(kept.view(name)) == want, name
+    assert spark.read.parquet(f"{scratch}/report/_work/uneven_rows").count() < 200
