@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablerecon.operators.rows import MARKED, with_marks, without_keys
+
 CONFLICTS = "conflicts"
 
 
@@ -20,9 +22,12 @@ def three_way_merge(right: DataFrame, loaded: DataFrame, changed: DataFrame, tou
     if not. ``conflicts`` lists the columns that were loaded wrongly and then
     changed to something else again. Of several correct or loaded rows of a touched key,
     the first by their values counts; without one of either, the present row stays.
+    Rows of keys that nothing touched are not shuffled.
     """
-    untouched = right.join(touched, key, "left_anti").select(*columns, F.array().cast("array<string>").alias(CONFLICTS))
-    tables = {"_right": right, "_loaded": loaded, "_now": changed}
+    untouched = without_keys(right, touched, key).select(*columns, F.array().cast("array<string>").alias(CONFLICTS))
+    hashes = touched.select(F.xxhash64(key).alias("hash"))
+    maybe = lambda rows: with_marks(rows, F.xxhash64(key), hashes).where(MARKED)
+    tables = {"_right": maybe(right), "_loaded": maybe(loaded), "_now": changed}
     rows = reduce(DataFrame.unionByName, [t.select(*columns, F.lit(name).alias("_table")) for name, t in tables.items()])
     values = F.struct(*[c for c in columns if c != key])
     first = [F.min(F.when(F.col("_table") == name, values)).alias(name) for name in tables]

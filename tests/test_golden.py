@@ -218,3 +218,15 @@ def test_report_stores_what_differs_and_has_every_view(spark, scratch, keys):
         if name in ("unmatched_rows", "row_differences", "column_value_diffs", "findings"):
             assert rows(kept.view(name)) == want, name
     assert spark.read.parquet(f"{scratch}/report/_work/uneven_rows").count() < 200
+
+
+def test_rows_of_other_keys_stay_where_they_are(spark):
+    from tablerecon.operators import rows as row_views
+
+    table = spark.range(5000).selectExpr("if(id = 0, null, id) as k", "id as v").union(spark.createDataFrame([(7, 1)], "k bigint, v bigint"))
+    for kind in ("bigint", "double"):
+        touched = spark.range(5, 15).selectExpr(f"cast(id as {kind}) as k")
+        left = row_views.without_keys(table, touched, "k")
+        assert sorted(r["v"] for r in left.collect()) == [*range(5), *range(15, 5000)]
+    hashes = spark.range(5, 15).select(F.xxhash64("id").alias("hash"))
+    assert 11 <= row_views.with_marks(table, F.xxhash64("k"), hashes).where(row_views.MARKED).count() < 50
