@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablerecon.operators import changes as ch
+from tablerecon.operators.rows import without_keys
 from tablerecon.sources.tables import stored_or_none
 
 
@@ -92,7 +93,9 @@ class ChangeApplier:
         latest = self.latest()
         if latest is None:
             return self.base
-        return ch.apply_latest(self.base, latest, self.key)
+        # Most rows were never changed: they stay where they are.
+        untouched = without_keys(self.base, latest, self.key)
+        return untouched.unionByName(ch.last_images(self.base, latest))
 
     def store(self, name: str = "target") -> DataFrame:
         """Write the current target as a table under the state folder and read it back."""
