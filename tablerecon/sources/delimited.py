@@ -112,6 +112,23 @@ def split_fields(text: Column, delimiter: Column) -> Column:
     )
 
 
+def _fields(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """``file_id, record_no, fields`` of the files of the manifest; no other lines are looked at."""
+    manifest = files.select("file_id", checked_delimiter(F.col("delimiter")).alias("delimiter"))
+    records = assemble_records(lines.join(files.select("file_id"), "file_id", "left_semi")).join(manifest, "file_id")
+    return records.select("file_id", "record_no", split_fields(F.col("text"), F.col("delimiter")).alias("fields"))
+
+
+def _headers(fields: DataFrame) -> DataFrame:
+    named = fields.where(F.col("record_no") == 0).select("file_id", dedupe_header_expr(F.col("fields")).alias("original"))
+    return named.select("file_id", "original", normalize_names_expr(F.col("original")).alias("names"))
+
+
+def read_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Only the header of every file of the manifest: ``file_id, original, names``."""
+    return _headers(_fields(files, lines))
+
+
 def parse_files(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse every file of the manifest.
 
@@ -120,14 +137,8 @@ def parse_files(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFram
     ``records``: ``file_id, record_no`` (from 1) and ``values``, the canonical
     text of each header position ('' for null or missing fields).
     """
-    manifest = files.select("file_id", checked_delimiter(F.col("delimiter")).alias("delimiter"))
-    records = assemble_records(lines).join(manifest, "file_id")
-    fields = records.select("file_id", "record_no", split_fields(F.col("text"), F.col("delimiter")).alias("fields"))
-    header_rows = (
-        fields.where(F.col("record_no") == 0)
-        .select("file_id", dedupe_header_expr(F.col("fields")).alias("original"))
-        .select("file_id", "original", normalize_names_expr(F.col("original")).alias("names"))
-    )
+    fields = _fields(files, lines)
+    header_rows = _headers(fields)
     data = fields.where(F.col("record_no") >= 1)
 
     # Field texts aligned with the header (missing fields are null), without outer white space.

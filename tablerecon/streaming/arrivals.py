@@ -11,6 +11,8 @@ the manifest into batches and across restarts.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,7 +51,8 @@ class ArrivalReconciler:
         if reported is not None:
             complete = complete.join(reported.select("pair_id"), "pair_id", "left_anti")
         files = arrived.join(complete, "pair_id", "left_semi")
-        summary = ParsedExtracts(files, self.lines).summary()
+        parsed = ParsedExtracts.stored(files, self.lines, f"{self.state_dir}/parsed/{batch_id}-{uuid.uuid4().hex[:12]}")
+        summary = parsed.summary()
         summary.write.mode("append").parquet(f"{self.state_dir}/reported/batch={batch_id}")
 
     def run(self, manifest_stream: DataFrame) -> None:

@@ -62,7 +62,8 @@ def test_extract_pairs_are_reported_once_when_both_files_are_there(spark, extrac
     assert arrive() == [first]
     save(spark, extract_dir, "extract_files", [(4, 8, "target", "txn", "|")], manifest)
     assert arrive() == [first, (8, "txn", 2, 2, 2, 0, 0, 2)]
-    assert arrive() == sorted_rows(extracts.reconcile_extract_pairs(spark, extract_dir))
+    # Each file was parsed once, when its pair was complete.
+    assert spark.read.parquet(f"{extract_dir}/state/parsed/*/records").count() == 6 + 4
 
 
 def test_failing_profile_does_not_stop_others(spark, extract_dir, monkeypatch):
