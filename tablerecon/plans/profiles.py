@@ -3,8 +3,8 @@
 A profile names two sources (``table`` names a stored table; ``extract``
 names a dataset whose extract file pairs are compared pairwise), key text as
 a user typed it, a row limit, a low-memory flag and a timeout. Profiles are
-configuration (a handful of rows), so the driver walks them; every
-comparison they start runs as Spark jobs.
+configuration (a handful of rows), so the driver walks them, a few at a time;
+every comparison they start runs as Spark jobs.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import threading
 import time
 import uuid
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,11 +24,15 @@ from tablerecon.functions.names import normalize_names, parse_key_text
 from tablerecon.plans.comparison import Comparison
 from tablerecon.plans.extracts import ParsedExtracts, read_extracts
 from tablerecon.session import new_run_dir
+from tablerecon.sources.delimited import read_headers
 from tablerecon.sources.limited import canonical_order, common_names, first_rows
 from tablerecon.sources.tables import read_table, table_exists
 
 log = logging.getLogger(__name__)
 
+#: Profiles that run at the same time: while one waits for its last tasks or plans a view, others use the cluster.
+AT_ONCE = 4
+
 OUTCOME_SCHEMA = (
     "profile_id bigint, pair_id bigint, status string, error string, "
     "source1_rows bigint, source2_rows bigint, unmatched_rows bigint"
@@ -55,6 +60,7 @@ class SourceCatalog:
         self.data_dir = data_dir
         self._tables: dict[str, bool] = {}
         self._extract_columns: dict[str, list[set[str]]] | None = None
+        self._reading = threading.Lock()
 
     def table_exists(self, name: str) -> bool:
         if name not in self._tables:
@@ -63,14 +69,16 @@ class SourceCatalog:
 
     def extract_common_columns(self) -> dict[str, list[set[str]]]:
         """Per dataset, each pair's common column set (one small row per pair)."""
-        if self._extract_columns is None:
-            files, lines = read_extracts(self.spark, self.data_dir)
-            pairs = ParsedExtracts(files, lines).pairs.select("dataset", "common").collect()
-            grouped: dict[str, list[set[str]]] = {}
-            for row in pairs:
-                grouped.setdefault(row["dataset"], []).append(set(row["common"]))
-            self._extract_columns = grouped
-        return self._extract_columns
+        with self._reading:  # once, whichever profile asks first
+            if self._extract_columns is None:
+                files, lines = read_extracts(self.spark, self.data_dir)
+                headers = read_headers(files, lines)
+                pairs = ParsedExtracts(files, parsed=(headers, headers)).pairs.select("dataset", "common").collect()
+                grouped: dict[str, list[set[str]]] = {}
+                for row in pairs:
+                    grouped.setdefault(row["dataset"], []).append(set(row["common"]))
+                self._extract_columns = grouped
+            return self._extract_columns
 
     def exists(self, kind: str, ref: str) -> bool:
         if kind == "table":
@@ -245,12 +253,9 @@ def run_saved_profiles(spark: SparkSession, data_dir: str, state_dir: str | None
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
     catalog = SourceCatalog(spark, data_dir)
-    copies: Counter[int] = Counter()  # a profile saved twice runs twice
-    for profile in read_profiles(spark, data_dir):
+
+    def run(profile, copy: int) -> None:
         pid = profile["profile_id"]
-        copies[pid] += 1
-        if (pid, copies[pid]) in done:
-            continue
         # A fresh folder per attempt: a profile stopped half-way leaves its
         # partial views behind and is simply run again.
         out = f"{state}/views/profile_id={pid}/attempt={uuid.uuid4().hex[:12]}"
@@ -265,7 +270,18 @@ def run_saved_profiles(spark: SparkSession, data_dir: str, state_dir: str | None
             rows = [(pid, None, "error", "failed", None, None, None)]
         # One file, so an outcome is there whole or not at all; appending passes over what a stop left.
         outcome = literal_frame(spark, rows, OUTCOME_SCHEMA).coalesce(1)
-        outcome.write.mode("append").parquet(f"{outcomes_dir}/profile={pid}/copy={copies[pid]}")
+        outcome.write.mode("append").parquet(f"{outcomes_dir}/profile={pid}/copy={copy}")
+
+    copies: Counter[int] = Counter()  # a profile saved twice runs twice
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        started = []
+        for profile in read_profiles(spark, data_dir):
+            pid = profile["profile_id"]
+            copies[pid] += 1
+            if (pid, copies[pid]) not in done:
+                started.append(pool.submit(run, profile, copies[pid]))
+    for ended in started:
+        ended.result()
     return spark.read.parquet(outcomes_dir).drop("profile", "copy").orderBy("profile_id", "pair_id")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 import pytest
 
@@ -87,6 +88,19 @@ def test_failing_profile_does_not_stop_others(spark, extract_dir, monkeypatch):
     assert calls == [1, 2, 2]
 
 
+def test_profiles_run_side_by_side(spark, scratch, monkeypatch):
+    schema = "profile_id bigint, timeout_minutes int"
+    save(spark, scratch, "recon_profiles", [(1, 0), (2, 1)], schema)
+    both = threading.Barrier(2, timeout=20)
+
+    def meet(spark, data_dir, profile, catalog, out):
+        both.wait()
+        return [(profile["profile_id"], None, "ok", None, spark.range(5).count(), 0, 0)]
+
+    monkeypatch.setattr(profiles, "run_profile", meet)
+    assert sorted_rows(profiles.run_saved_profiles(spark, scratch)) == [(n, None, "ok", None, 5, 0, 0) for n in (1, 2)]
+
+
 def test_month_without_rows_ends(spark, scratch):
     both = [(1, "2024-01-05", "1"), (2, "2024-02-05", "2"), (3, None, "3")]
     for folder, rows in (("old", both), ("new", both[1:])):
