@@ -22,6 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablerecon.llm.stored import small_batches
+
 #: Number of hashed features.
 FEATURES = 1 << 15
 #: Labelled rows that the weights are fitted on, about.
@@ -121,14 +123,16 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sampl
     """Learn from the rows that have a text and a language."""
     known = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     table = known.select("text").mapInArrow(_document_frequencies, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n"))
-    frequency = {r["feature"]: r["n"] for r in table.collect()}
+    with small_batches(docs.sparkSession):
+        frequency = {r["feature"]: r["n"] for r in table.collect()}
     texts = frequency.pop(-1, 0)
     idf = np.full(FEATURES, np.log(1 + texts) + 1)
     idf[[*frequency]] = np.log((1 + texts) / (1 + np.array([*frequency.values()]))) + 1
     # Copies of a text are one, so that the sample stays small even if one text makes up most rows.
     keyed = known.withColumn("key", F.xxhash64("text")).where(F.col("key") <= F.lit(highest_key(texts, sample)))
     chosen = keyed.groupBy("key", "lang").agg(F.min("text").alias("text")).select("text", "lang", "key")
-    rows = chosen.mapInArrow(_sparse, "lang string, features array<int>, counts array<int>, key long").toArrow()
+    with small_batches(docs.sparkSession):
+        rows = chosen.mapInArrow(_sparse, "lang string, features array<int>, counts array<int>, key long").toArrow()
     if not len(rows):
         return Model([], idf, np.zeros((FEATURES, 0), np.float32), 1.0)
     languages = sorted(rows["lang"].unique().to_pylist())
@@ -149,26 +153,24 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sampl
 
 
 def _predict(model: Model):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, scores = [], []
-            for text in batch.column(batch.num_columns - 1).to_pylist():
-                grams = _grams(text) if model.languages else None
-                if grams is None:
-                    found.append(UNKNOWN)
-                    scores.append(0.0)
-                    continue
-                chance = _softmax(_weighted(*grams, model.idf) @ model.weights[grams[0]] / model.temperature)
-                found.append(model.languages[int(chance.argmax())])
-                scores.append(float(chance.max()))
-            keys = batch.columns[:-1]
-            yield pa.RecordBatch.from_arrays([*keys, pa.array(found, pa.string()), pa.array(scores, pa.float64())], names=[*batch.schema.names[:-1], "lang_pred", "score"])
+    def run(texts: pa.Array) -> pa.Array:
+        found, scores = [], []
+        for text in texts:
+            grams = _grams(text.as_py()) if model.languages else None
+            if grams is None:
+                found.append(UNKNOWN)
+                scores.append(0.0)
+                continue
+            chance = _softmax(_weighted(*grams, model.idf) @ model.weights[grams[0]] / model.temperature)
+            found.append(model.languages[int(chance.argmax())])
+            scores.append(float(chance.max()))
+        return pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(scores, pa.float64())], names=["lang_pred", "score"])
 
     return run
 
 
 def predict(docs: DataFrame, model: Model, carry: list[str], text_col: str = "text") -> DataFrame:
-    """For every row: the columns ``carry``, lang_pred and score. Only the text is looked at."""
-    rows = docs.select(*carry, F.col(text_col).alias("_text"))
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
-    return rows.mapInArrow(_predict(model), f"{kinds}, lang_pred string, score double")
+    """For every row: the columns ``carry``, lang_pred and score. Only the text is looked at, and only it goes to Python."""
+    # As if not deterministic: else a filter on the result makes Spark predict twice.
+    told = F.arrow_udf(_predict(model), "lang_pred string, score double").asNondeterministic()
+    return docs.select(*carry, told(text_col).alias("_told")).select(*carry, "_told.*")

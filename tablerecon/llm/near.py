@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from tablerecon.llm.components import merged
 from tablerecon.llm.rolling import mix, running_hash, span_hash
-from tablerecon.llm.stored import numbered, stored
+from tablerecon.llm.stored import numbered, small_batches, stored
 
 COORDINATES = 64
 #: Chance with which a pair of just the asked similarity may agree in too few coordinates.
@@ -146,14 +146,16 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def near_rows(texts: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
     """(row, n_shingles, group) for ``texts`` (row, text), whose rows have unique keys; group is the smallest key of it."""
     texts = texts.select(F.col("row").alias("id"), "text")
-    sketches = stored(texts.mapInArrow(_sketch(words), "id long, n_shingles long, name binary, signature array<long>"), "near-sketches")
+    with small_batches(texts.sparkSession):
+        sketches = stored(texts.mapInArrow(_sketch(words), "id long, n_shingles long, name binary, signature array<long>"), "near-sketches")
     classes = sketches.where("n_shingles > 0").groupBy("name").agg(F.min("id").alias("first"))
     singles = sketches.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
     least = least_agreements(similarity)
     prefixes = stored(_prefixes(singles, least), "near-prefixes")
     members = prefixes.select("id")
     sets = texts.join(members, "id", "left_semi").mapInArrow(_sets(words), "id long, runs array<long>")
-    known = stored(sets.join(sketches.select("id", "signature"), "id"), "near-sets")
+    with small_batches(texts.sparkSession):
+        known = stored(sets.join(sketches.select("id", "signature"), "id"), "near-sets")
 
     percent = round(similarity * 100)
     postings = prefixes.select("id", "shared", F.explode("prefix").alias("value"))

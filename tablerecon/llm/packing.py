@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tablerecon.llm.stored import stored
+from tablerecon.llm.stored import small_batches, stored
 
 #: How byte-level BPE splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -141,7 +141,8 @@ def pack(
     ``keep_ids``; ``sequences`` puts them together.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    pieces = stored(texts.mapInArrow(_cut(tokenizer_file, capacity, separator, keep_ids), _PIECES), "packing-pieces")
+    with small_batches(docs.sparkSession):
+        pieces = stored(texts.mapInArrow(_cut(tokenizer_file, capacity, separator, keep_ids), _PIECES), "packing-pieces")
     by_task = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     ranks = by_task.select("length", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablerecon.session import new_run_dir
@@ -19,6 +22,22 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, size: str = "2m") -> Iterator[None]:
+    """Jobs that run inside hand Python about ``size`` bytes at a time.
+
+    Rows with whole texts are long: batches of the usual size take much memory in
+    the executor and once more in each of its Python workers, which keep it.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _as_in_files(df: DataFrame) -> bool:
     """Whether each row of ``df`` is one row of a file, so that its place there tells it apart."""
     plan = df._jdf.queryExecution().analyzed()

@@ -4,7 +4,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tablerecon.llm import near
 from tablerecon.llm.near import least_agreements, near_groups
 
 
@@ -55,3 +57,25 @@ def test_null_and_repeated_ids(spark):
     got = sorted((tuple(r) for r in near_groups(docs).collect()), key=repr)
     want = [(7, 1, 7, True), (7, 1, 7, True), (7, 1, 7, False), (None, 1, 7, False), (None, 1, None, True), (None, 1, None, False), (None, 0, None, True), (3, 0, 3, True), (3, 0, 3, True)]
     assert got == sorted(want, key=repr)
+
+
+def test_python_gets_few_texts_at_a_time(spark, monkeypatch):
+    def bounded(made):
+        def run(batches):
+            def checked():
+                for batch in batches:
+                    assert batch.nbytes < 4 << 20, batch.nbytes
+                    yield batch
+
+            return made(checked())
+
+        return run
+
+    for name in ("_sketch", "_sets"):
+        monkeypatch.setattr(near, name, lambda words, make=getattr(near, name): bounded(make(words)))
+    size = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(size)
+    text = F.concat(F.repeat(F.lit("one two three four "), 200), F.floor(F.col("id") / 2).cast("string"))
+    docs = spark.range(0, 3000, 1, 1).select(F.col("id").alias("doc_id"), text.alias("text"))
+    assert near_groups(docs).where("n_shingles > 0").count() == 3000
+    assert spark.conf.get(size) == before
